@@ -36,4 +36,4 @@ def decimal_numeral(c, to: str = "double") -> Column:
 def day_prefix(c) -> Column:
     """The date written as yyyy-MM-dd in the first ten characters of a text, else null."""
     head = F.substring(_col(c), 1, 10)
-    return F.when(head.rlike(ISO_DAY), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(ISO_DAY), F.try_to_date(head, "yyyy-MM-dd"))
