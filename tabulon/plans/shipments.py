@@ -110,9 +110,10 @@ def delay_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments strictly inside the caps on weight, cost, pieces and pallets (unreadable values fail)."""
     df = shipments(spark, data_dir)
-    keep = ((decimal_numeral("Total_Weight") < 20000) & (F.col("TotalFreightCost") < 2000)
-            & (F.col("Total_Pieces") < 500) & (F.col("Total_Pallets") < 10))
-    return df.where(F.coalesce(keep, F.lit(False))).select(
+    # a null comparison fails the filter; plain comparisons on stored columns reach the Parquet scan
+    keep = ((F.col("TotalFreightCost") < 2000) & (F.col("Total_Pieces") < 500) & (F.col("Total_Pallets") < 10)
+            & (decimal_numeral("Total_Weight") < 20000))
+    return df.where(keep).select(
         "load_id", "OrgState", "DestState", "TotalFreightCost", "Total_Pieces", "Total_Pallets", "Total_Weight",
         "CarrierCode", "PickupDate", "ConRetraso")
 
