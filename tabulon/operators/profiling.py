@@ -156,20 +156,23 @@ def gaussian_kde(df: DataFrame, columns: dict[str, Column], label: Column, grid:
 def correlation_matrix(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Pearson correlation for every ordered pair over pairwise-complete rows, in one aggregation pass.
 
+    Each row emits one (pair, x, y) entry per unordered column pair where both values are present; a grouped
+    aggregate per pair (partial aggregation keeps one buffer per pair per task) gives centred co-moments.
     Null when fewer than two complete rows or a zero variance. Columns (col_a, col_b, corr).
     """
     names = list(columns)
     base = df.select(*[e.cast("double").alias(f"_c{i}") for i, e in enumerate(columns.values())])
-    aggs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            x, y = F.col(f"_c{i}"), F.col(f"_c{j}")
-            r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            aggs.append(F.when(F.regr_count(y, x) >= 2, r).alias(f"r_{i}_{j}"))
-    wide = base.agg(*aggs)
-    cells = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            key = f"r_{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(key).alias("corr")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    entries = F.filter(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_c{i}").alias("x"),
+                                          F.col(f"_c{j}").alias("y")) for i, j in pairs]),
+                       lambda e: e["x"].isNotNull() & e["y"].isNotNull())
+    long = base.select(F.explode(entries).alias("e")).select("e.*")
+    stats = long.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))).alias("r"))
+    cells = stats.select("i", "j", F.when(F.col("n") >= 2, F.col("r")).alias("corr"))
+    mirrored = cells.unionByName(cells.where(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
+    spine = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(names) for j, b in enumerate(names)],
+                                            "i int, j int, col_a string, col_b string")
+    return spine.join(mirrored, ["i", "j"], "left").select("col_a", "col_b", "corr")
