@@ -74,3 +74,12 @@ def test_clip_transcripts_join_first_alternatives_in_order(spark):
                                      "received_at long")
     got = {r.clip_path: (r.transcript, r.segments) for r in speech.assemble_transcripts(speech.speech_texts(df)).collect()}
     assert got == {"c1": ("hello world", 2)}
+
+
+def test_isolation_forest_large_input_uses_disjoint_samples(spark):
+    base = spark.range(60000).select(F.col("id"), (F.rand(3) - 0.5).alias("a"), (F.rand(4) - 0.5).alias("b"))
+    odd = spark.createDataFrame([(10 ** 7 + i, 9.0, -9.0) for i in range(3)], "id long, a double, b double")
+    scores = isolation_scores(base.unionByName(odd), "id", ["a", "b"], trees=50, sample_size=128)
+    top = scores.orderBy(F.desc("score")).limit(3).collect()
+    assert {r.id for r in top} == {10 ** 7 + i for i in range(3)}
+    assert scores.count() == 60003
