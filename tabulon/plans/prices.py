@@ -32,6 +32,13 @@ def daily_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_means(ticks)
 
 
+def price_ticks_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile of the raw ticks: rows, missing and distinct values per column, latest tick day."""
+    from tabulon.operators.profiling import column_profile
+    ticks = read_table(spark, data_dir, "price_ticks")
+    return column_profile(ticks, {"latest_day": F.max(epoch_day("Timestamp"))})
+
+
 def chronological_split(daily: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """pos (1-based by day) and split: 'train' for pos <= floor(fraction*n), else 'test'."""
     pos = series.ordered_position(daily, ["market"], ["day"], "pos")
@@ -205,6 +212,13 @@ SELECT market, split, day, inputs, target FROM (
 WHERE len(inputs) = 30
 """
 
+_TICK_COLUMNS = ["Timestamp", "market", "Open", "High", "Low", "Close", "volume_base", "volume_quote", "Weighted_Price"]
+
+TICKS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS null_count, "
+    f"COUNT(DISTINCT {c}) AS distinct_count, (SELECT MAX(CAST(DATE '1970-01-01' + CAST(FLOOR(Timestamp / 86400) "
+    f"AS INTEGER) AS DATE)) FROM price_ticks) AS latest_day FROM price_ticks" for c in _TICK_COLUMNS)
+
 FUTURE_CALENDAR_SQL = f"""
 SELECT market, CAST(s.range AS INTEGER) AS step, CAST(last_day + CAST(s.range AS INTEGER) AS DATE) AS day
 FROM (SELECT market, MAX(day) AS last_day FROM ({DAILY_MEANS_SQL}) d GROUP BY market) l, range(0, 31) s

@@ -49,3 +49,14 @@ def read_register_documents(spark: SparkSession, folder: str | None) -> DataFram
             .json(folder))
     return docs.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                        "numero_caja", "compras")
+
+
+def read_document_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``*.json`` register documents arriving in ``folder`` as a stream (same columns as the batch reader)."""
+    reader = (spark.readStream.schema(DOCUMENT_SCHEMA).option("multiLine", "true").option("mode", "PERMISSIVE")
+              .option("pathGlobFilter", "*.json"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    docs = reader.json(folder)
+    return docs.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                       F.lit(None).cast("bigint").alias("doc_id"), "numero_caja", "compras")
