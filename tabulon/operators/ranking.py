@@ -1,8 +1,8 @@
 """Order statistics and top-k without collecting data.
 
-Percentiles are computed over distinct values with multiplicities, so the ordered pass touches one row per
-distinct value rather than one per input row, and each value row emits the percentile ranks it covers with
-integer arithmetic (no floating-point rank error, no join against a rank table).
+Percentiles are computed over distinct values with multiplicities; running counts come from range partitions
+plus per-partition offsets (no single-task window), and each value row emits the percentile ranks it covers
+with integer arithmetic (no floating-point rank error, no join against a rank table).
 """
 
 from __future__ import annotations
@@ -10,6 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import cut_lineage
+
+
+def cumulative_counts(df: DataFrame, value_col: str, partitions: int | None = None) -> DataFrame:
+    """(v, cnt, cum, n): distinct non-null values with their count, the running count up to and including each
+    value in ascending order, and the total n, computed without a single-task window.
+
+    Values are range-partitioned and stored once (so partition ids are stable), each partition ranks its own
+    values, and per-partition totals (one row per partition) give the offsets.
+    """
+    spark = df.sparkSession
+    counted = (df.where(F.col(value_col).isNotNull())
+               .groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("cnt")))
+    parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = cut_lineage(spark, counted.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
+                         "ranked_values")
+    totals = ranged.groupBy("pid").agg(F.sum("cnt").alias("part_total"))
+    offsets = totals.select("pid", (F.sum("part_total").over(Window.orderBy("pid").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("offset"), F.sum("part_total").over(Window.partitionBy()).alias("n"))
+    local = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # offsets hold one row per partition: a broadcast of known, small size
+    return (ranged.withColumn("local_cum", F.sum("cnt").over(local))
+            .join(F.broadcast(offsets), "pid")
+            .select("v", "cnt", (F.coalesce(F.col("offset"), F.lit(0)) + F.col("local_cum")).alias("cum"), "n"))
+
 
 def nearest_rank_percentiles(df: DataFrame, value_col: str, percents=range(1, 101), empty_value=0) -> DataFrame:
     """Value at rank ceil(n*p/100) in ascending order among the n non-null values, for each requested p.
@@ -20,12 +45,7 @@ def nearest_rank_percentiles(df: DataFrame, value_col: str, percents=range(1, 10
     if not percents or percents[0] < 1 or percents[-1] > 100:
         raise ValueError("percentiles must lie in 1..100")
     spark = df.sparkSession
-    counted = (df.where(F.col(value_col).isNotNull())
-               .groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("cnt")))
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cum = (counted.withColumn("cum", F.sum("cnt").over(ordered))
-           .withColumn("n", F.sum("cnt").over(everything)))
+    cum = cumulative_counts(df, value_col)
     # rank k(p) = ceil(n*p/100) falls in (cum - cnt, cum]  <=>  floor(100*(cum-cnt)/n) < p <= floor(100*cum/n)
     lo = F.floor(F.lit(100) * (F.col("cum") - F.col("cnt")) / F.col("n")).cast("int") + 1
     hi = F.floor(F.lit(100) * F.col("cum") / F.col("n")).cast("int")

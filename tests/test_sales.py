@@ -119,3 +119,16 @@ def test_register_job_reads_only_json_files_and_writes_reports(spark, scratch):
 def test_sales_queries_match_sql(spark, data, name, sql):
     got = getattr(sales, name)(spark, data).collect()
     assert same_rows(got, duck(data).sql(sql).fetchall())
+
+
+def test_cumulative_counts_across_range_partitions(spark):
+    from collections import Counter
+    from tabulon.operators.ranking import cumulative_counts
+    vals = [(i * 7919) % 997 for i in range(3000)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "v int")
+    got = {r.v: (r.cnt, r.cum, r.n) for r in cumulative_counts(df, "v", partitions=7).collect()}
+    counts = Counter(v for v in vals if v is not None)
+    running = 0
+    for v in sorted(counts):
+        running += counts[v]
+        assert got[v] == (counts[v], running, 3000)
