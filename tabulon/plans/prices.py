@@ -153,8 +153,9 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
             .withColumn("window", F.transform("_w", lambda s: s["scaled"]))
             .withColumn("last_price", F.element_at("_w", -1)["price"]))
     fc = _recursive_forecast(last, chosen.coefficients.toArray().tolist(), chosen.intercept, HORIZON)
-    unscale = lambda v: F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(
-        F.col("lo") + v * (F.col("hi") - F.col("lo")))
+    def unscale(v):
+        return F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(F.col("lo") + v * (F.col("hi") - F.col("lo")))
+
     steps = fc.select("market", "last_day", "last_price", "lo", "hi",
                       F.posexplode("preds").alias("i", "p")).select(
         "market", (F.col("i") + 1).cast("int").alias("step"), F.date_add("last_day", F.col("i") + 1).alias("day"),
