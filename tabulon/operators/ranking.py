@@ -1,7 +1,7 @@
 """Order statistics and top-k without collecting data.
 
-Percentiles are computed over distinct values with multiplicities; running counts come from range partitions
-plus per-partition offsets (no single-task window), and each value row emits the percentile ranks it covers
+Percentiles are computed over distinct values with multiplicities; running counts come from quantile buckets
+plus per-bucket offsets (no single-task window), and each value row emits the percentile ranks it covers
 with integer arithmetic (no floating-point rank error, no join against a rank table).
 """
 
@@ -10,29 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.session import cut_lineage
-
 
 def cumulative_counts(df: DataFrame, value_col: str, partitions: int | None = None) -> DataFrame:
     """(v, cnt, cum, n): distinct non-null values with their count, the running count up to and including each
     value in ascending order, and the total n, computed without a single-task window.
 
-    Values are range-partitioned and stored once (so partition ids are stable), each partition ranks its own
-    values, and per-partition totals (one row per partition) give the offsets.
+    Values are bucketed by approximate quantile boundaries (a deterministic function of the value), each bucket
+    ranks its own values in parallel, and bucket totals (one row per bucket) give the offsets.
     """
     spark = df.sparkSession
     counted = (df.where(F.col(value_col).isNotNull())
                .groupBy(F.col(value_col).alias("v")).agg(F.count(F.lit(1)).alias("cnt")))
     parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = cut_lineage(spark, counted.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()),
-                         "ranked_values")
-    totals = ranged.groupBy("pid").agg(F.sum("cnt").alias("part_total"))
-    offsets = totals.select("pid", (F.sum("part_total").over(Window.orderBy("pid").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("offset"), F.sum("part_total").over(Window.partitionBy()).alias("n"))
-    local = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # offsets hold one row per partition: a broadcast of known, small size
-    return (ranged.withColumn("local_cum", F.sum("cnt").over(local))
-            .join(F.broadcast(offsets), "pid")
+    probs = [i / parts for i in range(1, parts)]
+    bounds = counted.agg(F.percentile_approx("v", probs, 10000).alias("b")).scalar() if probs else None
+    bucket = F.size(F.filter(F.col("_b"), lambda x: x < F.col("v"))) if probs else F.lit(0)
+    bucketed = (counted.withColumn("_b", bounds) if probs else counted).withColumn("bucket", bucket)
+    totals = bucketed.groupBy("bucket").agg(F.sum("cnt").alias("bucket_total"))
+    offsets = totals.select("bucket", F.sum("bucket_total").over(Window.orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)).alias("offset"), F.sum("bucket_total").over(Window.partitionBy()).alias("n"))
+    local = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # offsets hold one row per bucket: a broadcast of known, small size
+    return (bucketed.withColumn("local_cum", F.sum("cnt").over(local))
+            .join(F.broadcast(offsets), "bucket")
             .select("v", "cnt", (F.coalesce(F.col("offset"), F.lit(0)) + F.col("local_cum")).alias("cum"), "n"))
 
 
