@@ -16,8 +16,8 @@ ODD = os.path.join(DATA_ROOT, "odd")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
     session = build_session("local[4]", "tabulon-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
 
 

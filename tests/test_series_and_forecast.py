@@ -80,9 +80,9 @@ def test_minmax_scaling_round_trips(spark):
     assert rows and all(math.isclose(r.lo + r.scaled * (r.hi - r.lo), r.price, rel_tol=1e-9) for r in rows)
 
 
-def test_price_forecast_passes_its_bar(spark):
+def test_price_forecast_passes_its_bar(spark, scratch):
     scaled = prices._scaled(spark, "/".join(SMALL.split("/")[:-1]) + "/sf0.01")
-    fc, report, _ = prices.train_price_forecaster(spark, scaled, spark.conf.get("spark.checkpoint.dir") + "/t_price")
+    fc, report, _ = prices.train_price_forecaster(spark, scaled, scratch + "/t_price")
     vals = fc.collect()
     assert vals and all(math.isfinite(r.value) and r.value > 0 for r in vals)
     assert {r.step for r in vals} == set(range(31))
