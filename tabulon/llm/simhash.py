@@ -191,3 +191,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest doc_id of their near-duplicate group, unchanged; of rows that repeat it, one.
+
+    Rows without a doc_id can't be told apart by it and all stay.
+    """
+    groups = near_duplicates(docs.where("doc_id is not null"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
