@@ -19,26 +19,35 @@ from pyspark.sql import functions as F
 # ---------------------------------------------------------------- Box-Cox
 
 def _boxcox_llf(lam: float, x: np.ndarray) -> float:
+    """Log-likelihood of a power; logs are centred and scaled so that large powers don't overflow."""
     logx = np.log(x)
-    n = x.size
+    centred = logx - logx.mean()
     if abs(lam) < 1e-12:
-        y = logx
+        log_var = math.log(centred.var())
     else:
-        y = np.expm1(lam * logx) / lam
-    var = y.var()
-    if not np.isfinite(var) or var <= 0:
-        return -np.inf
-    return (lam - 1.0) * logx.sum() - 0.5 * n * math.log(var)
+        powers = lam * centred
+        top = powers.max() if powers.max() > 1 else 0.0
+        var = (np.exp(powers - top) if top else np.expm1(powers)).var()
+        if var <= 0:
+            return -np.inf
+        log_var = 2 * top + math.log(var) - 2 * math.log(abs(lam))
+    return -logx.sum() - 0.5 * x.size * log_var
+
 
+def boxcox_lambda(x: np.ndarray, reach: float = 10.0) -> float | None:
+    """Maximum-likelihood Box-Cox power: coarse grid, then golden-section refinement around the best point.
 
-def boxcox_lambda(x: np.ndarray, lo: float = -10.0, hi: float = 10.0) -> float | None:
-    """Maximum-likelihood Box-Cox power: coarse grid, then golden-section refinement around the best point."""
+    The grid starts at ``reach`` to either side of 0 and widens until the best point lies inside it.
+    """
     x = np.asarray(x, dtype=float)
     if x.size < 2 or np.any(x <= 0) or np.all(x == x[0]):
         return None
-    grid = np.linspace(lo, hi, 401)
-    vals = np.array([_boxcox_llf(g, x) for g in grid])
-    i = int(np.nanargmax(vals))
+    while True:
+        grid = np.linspace(-reach, reach, 401)
+        i = int(np.nanargmax([_boxcox_llf(g, x) for g in grid]))
+        if 0 < i < grid.size - 1 or reach > 1e9:
+            break
+        reach *= 2
     a, b = grid[max(i - 1, 0)], grid[min(i + 1, grid.size - 1)]
     ratio = (math.sqrt(5) - 1) / 2
     c, d = b - ratio * (b - a), a + ratio * (b - a)

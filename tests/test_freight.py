@@ -16,16 +16,13 @@ def ship(load_id, org, day):
     return (load_id, org, "TX", "Inbound", "Std", 1, None, "92.5", None, None, "100", "C1", 0, 0, 0, 0, 1, day, 1)
 
 
-def test_snow_and_storm_weights(spark):
-    ev = spark.createDataFrame([("1", "Snow", "Light", "2016-01-06 23:14:00", " CA "),
-                                ("2", "Fog", "Severe", "2016-01-06 10:00:00", "CA"),
-                                ("3", None, "Heavy", "2016-01-06 10:00:00", "CA"),
-                                ("4", "rain", "Light", "n/a", "CA")], WEATHER)
+def test_unusable_events_have_no_severity(spark):
+    ev = spark.createDataFrame([("a", "Hail", "Heavy", "2018-11-30 00:00:00", "ME  "), ("b", "Tornado", "Heavy", "2018-11-30 07:15:00", "ME"),
+                                ("c", "Hail", None, "2018/11/30 07:15", None)], WEATHER)
     scored = {r.EventId: r for r in ops.score_weather_events(ev).collect()}
-    assert scored["1"].EventSeverity + scored["2"].EventSeverity == 15
-    assert scored["1"].State == "CA" and str(scored["1"].FormatDate) == "2016-01-06"
-    assert scored["3"].EventSeverity is None
-    assert scored["4"].EventSeverity is None and scored["4"].FormatDate is None
+    assert scored["a"].EventSeverity > 0 and (scored["a"].State, str(scored["a"].FormatDate)) == ("ME", "2018-11-30")
+    assert scored["b"].EventSeverity is None and scored["c"].EventSeverity is None
+    assert scored["c"].FormatDate is None and scored["c"].State is None
 
 
 def test_daily_severity_skips_nulls_and_other_states(spark):
@@ -37,14 +34,14 @@ def test_daily_severity_skips_nulls_and_other_states(spark):
     assert [(r.State, r.EventSeverity) for r in got] == [("CA", 2.0)]
 
 
-def test_enrichment_keeps_every_shipment(spark):
-    ev = spark.createDataFrame([("1", "Fog", "Light", "2016-01-06 01:00:00", "CA"),
-                                ("2", "Precipitation", "Light", "2016-01-06 02:00:00", "CA")], WEATHER)
-    ships = spark.createDataFrame([ship(1, "CA ", "2016-01-06 08:00:00"), ship(2, "CA", "2016-01-06"),
-                                   ship(2, "CA", "2016-01-06"), ship(3, "CA", "2016-01-07"), ship(4, None, None)], SHIP)
-    sev = ops.daily_state_severity(ops.score_weather_events(ev), ships)
-    got = sorted((r.load_id, r.EventSeverity) for r in ops.enrich_shipments(ships, sev).collect())
-    assert got == [(1, 5.0), (2, 5.0), (2, 5.0), (3, None), (4, None)]
+def test_shipments_get_the_severity_of_their_state_and_day(spark):
+    severity = spark.createDataFrame([("OR", "2019-03-02", 4.5), ("OR", "2019-03-03", 1.0), ("UT", "2019-03-02", 9.0)],
+                                     "State string, day string, EventSeverity double")
+    severity = severity.select("State", F.to_date("day").alias("FormatDate"), "EventSeverity")
+    ships = spark.createDataFrame([ship(70, "OR", "2019-03-02"), ship(71, " OR", "2019-03-03 23:59:59"), ship(72, "UT", "2019-03-04"),
+                                   ship(73, None, "2019-03-02"), ship(70, "OR", "2019-03-02")], SHIP)
+    got = sorted((r.load_id, r.EventSeverity) for r in ops.enrich_shipments(ships, severity).collect())
+    assert got == [(70, 4.5), (70, 4.5), (71, 1.0), (72, None), (73, None)]
 
 
 def test_etl_publishes_tables_and_reruns_identically(spark, scratch):

@@ -34,31 +34,31 @@ def test_null_and_empty_purchases_give_no_rows(spark):
     assert items_of(spark, docs).count() == 0
 
 
-def test_product_totals_null_names_form_one_group(spark):
-    docs = [(1, "c", [[(None, "1", "2.00"), (None, "2", "4.00"), (None, "3", "6.00"), ("x", "1", "1.00")]])]
+def test_unnamed_products_are_totalled_together(spark):
+    docs = [(7, "north", [[(None, "5", "0.20"), ("Bolt", "12", "0.05")], [("Bolt", "8", "0.10")]]),
+            (8, "south", [[(None, "1", "9.99"), ("Nut", "no", "3.00")]])]
     got = {r.producto: (r.total_quantity, float(r.total_revenue)) for r in ops.product_totals(items_of(spark, docs)).collect()}
-    assert got == {None: (6, 28.0), "x": (1, 1.0)}
+    assert got == {None: (6, 10.99), "Bolt": (20, 1.4), "Nut": (0, 0.0)}
 
 
-def test_register_totals_sorted_descending(spark):
-    docs = [(1, "a", [[("p", "1", "20.00")]]), (2, "b", [[("p", "3", "50.00")]]), (3, "c", [[("p", "4", "50.00")]]),
-            (4, None, [[("p", "2", "50.00")]])]
+def test_registers_add_up_over_documents_largest_first(spark):
+    docs = [(1, "desk", [[("Ink", "3", "4.10")], [("Pad", "1", "0.70")]]), (2, "gate", [[("Ink", "9", "4.10")]]),
+            (3, "desk", [[("Pad", "40", "0.70")]]), (4, None, [[("Pen", "1", "0.01")]])]
     got = [(r.num_caja, float(r.total)) for r in ops.register_totals(items_of(spark, docs)).collect()]
-    assert got == [("c", 200.0), ("b", 150.0), (None, 100.0), ("a", 20.0)]
+    assert got == [("desk", 41.0), ("gate", 36.9), (None, 0.01)]
 
 
 @pytest.mark.parametrize("values,expected", [
-    ([25, 50, 75, 100], {25: 25, 50: 50, 75: 75, 100: 100}),
-    ([25, None, 75, 100], {50: 75}),
-    ([], {25: 0, 50: 0}),
-    ([None, None], {50: 0}),
-    ([7], {1: 7, 100: 7}),
+    ([9, 2, 4], {33: 2, 34: 4, 66: 4, 67: 9}),
+    ([None, 8, 8, None, 1, 6, 3], {20: 1, 21: 3, 60: 6, 61: 8, 99: 8}),
+    ([], {1: 0, 99: 0}),
+    ([None], {10: 0}),
+    ([-3], {2: -3, 98: -3}),
 ])
-def test_nearest_rank_percentiles(spark, values, expected):
+def test_percentiles_take_the_nearest_rank(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "v int")
     got = {r.p: r.value for r in nearest_rank_percentiles(df, "v").collect()}
-    for p, v in expected.items():
-        assert got[p] == v
+    assert {p: got[p] for p in expected} == expected
 
 
 def test_percentile_rank_is_exact_integer_arithmetic(spark):
@@ -75,15 +75,14 @@ def test_percentile_rejects_out_of_range(spark):
         nearest_rank_percentiles(df, "v", [101])
 
 
-def test_bottom_register_null_total_wins(spark):
+def test_register_without_total_counts_as_lowest(spark):
     products = spark.createDataFrame([], "producto string, total_quantity bigint, total_revenue decimal(28,2)")
-    regs = spark.createDataFrame([("a", 18), ("b", 8), ("c", None)], "num_caja string, total int") \
+    regs = spark.createDataFrame([("pier", None), ("hall", 310), ("yard", 305), ("dock", 990)], "num_caja string, total int") \
         .withColumn("total", F.col("total").cast("decimal(28,2)"))
     got = dict(ops.sales_metrics(products, regs).collect())
-    assert got["caja_con_mas_ventas"] == "a"
-    assert got["caja_con_menos_ventas"] == "c"
+    assert (got["caja_con_mas_ventas"], got["caja_con_menos_ventas"]) == ("dock", "pier")
     assert got["producto_mas_vendido_por_unidad"] == ""
-    assert got["percentil_50_por_caja"] == "8.00"  # two totals: rank ceil(2*50/100) = 1
+    assert got["percentil_50_por_caja"] == "310.00"  # the second of three totals
 
 
 def test_blank_or_missing_folder_gives_no_documents(spark, scratch):

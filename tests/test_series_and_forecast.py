@@ -90,3 +90,11 @@ def test_price_forecast_passes_its_bar(spark, scratch):
     naive = test.agg(F.sqrt(F.avg(F.pow(F.col("target") - F.element_at("inputs", -1), 2)))).first()[0]
     best = min(r.test_mse for r in report.collect())
     assert math.sqrt(best) <= 1.5 * naive
+
+
+def test_boxcox_power_may_be_large():
+    import numpy as np
+    from tabulon.operators.forecast import boxcox_lambda
+    steps = np.linspace(1.0, 2.0, 48)
+    assert 30 < boxcox_lambda(600 * steps ** (1 / 55)) < 90
+    assert boxcox_lambda(steps ** -0.02) < -20
