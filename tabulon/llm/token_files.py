@@ -30,7 +30,7 @@ from tabulon.session import fresh_work_path
 from tabulon.sources.tables import read_table
 
 #: Ids in a chunk, the id that ends a document, and the words remembered before the memory starts anew.
-CHUNK, END_ID, REMEMBERED = 1 << 16, 0, 600_000
+CHUNK, END_ID, REMEMBERED = 1 << 16, 0, 2_000_000
 
 _CHUNKS = "part long, chunk long, n_ids long, keys array<long>, starts array<long>, planes array<binary>"
 _READ = "part long, key long, local_start long, n_tokens long, ids_crc32 long"
