@@ -78,26 +78,21 @@ def isolation_scores(df: DataFrame, key: str, features: list[str], trees: int =
                      seed: int = 11) -> DataFrame:
     """Anomaly score in (0, 1] for every row of ``df`` (one row per key expected).
 
-    Work is linear in rows: each tree draws about 2m rows by key hash (one hash per row when the input is
-    large enough for disjoint per-tree slots, else one per row and tree), keeps its ``sample_size`` lowest
-    hashes (a bounded per-tree group), and scoring streams Arrow batches against the broadcast forest.
+    Work is linear in rows: every row is offered to every tree by a hash of its own, so that a tree accepts about
+    2m rows and keeps its ``sample_size`` lowest hashes (a bounded group). Only accepted pairs of row and tree are
+    ever made. Scoring streams Arrow batches against the broadcast forest.
     """
     spark = df.sparkSession
     x = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     n = x.count()
     m = int(min(sample_size, max(n, 1)))
     frac = min(1.0, 2.0 * m / max(n, 1)) if n > m else 1.0
-    if frac * trees <= 1.0:
-        # large input: one hash per row picks at most one tree (disjoint slots of width frac)
-        u = (F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-        draws = x.withColumn("_u", u).withColumn("tree", F.floor(F.col("_u") / F.lit(frac)).cast("int"))
-        picked = draws.where(F.col("tree") < trees)
-    else:
-        # small input: every row is offered to every tree with its own hash
-        draws = x.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-        draws = draws.withColumn("_u", F.xxhash64(F.col(key), F.col("tree"), F.lit(seed))
-                                 .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-        picked = draws.where(F.col("_u") < frac)
+
+    def draw(tree):
+        return F.xxhash64(F.col(key), tree, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+
+    accepting = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: draw(tree) < frac)
+    picked = x.withColumn("tree", F.explode(accepting)).withColumn("_u", draw(F.col("tree")))
     ranked = picked.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_u", key)))
     sample = ranked.where(F.col("_r") <= m).drop("_r", "_u")
     limit = int(math.ceil(math.log2(max(m, 2))))

@@ -43,12 +43,11 @@ def origin_states(shipments: DataFrame) -> DataFrame:
 def daily_state_severity(scored: DataFrame, shipments: DataFrame) -> DataFrame:
     """Severity summed per (State, FormatDate) for states that originate a shipment.
 
-    The semi-join runs before the aggregation so only relevant events are shuffled; partial aggregation
-    absorbs hot states before the exchange.
+    Events are summed first: partial sums absorb busy states, and only one row per state and day meets the join.
     """
-    relevant = scored.join(origin_states(shipments), "State", "left_semi")
-    return (relevant.where(F.col("State").isNotNull() & F.col("FormatDate").isNotNull())
-            .groupBy("State", "FormatDate").agg(F.sum("EventSeverity").alias("EventSeverity")))
+    daily = (scored.where(F.col("State").isNotNull() & F.col("FormatDate").isNotNull())
+             .groupBy("State", "FormatDate").agg(F.sum("EventSeverity").alias("EventSeverity")))
+    return daily.join(origin_states(shipments), "State", "left_semi")
 
 
 def enrich_shipments(shipments: DataFrame, severity: DataFrame) -> DataFrame:

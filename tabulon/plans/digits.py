@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tabulon.functions.hashing import hash_prefix_int
 from tabulon.operators import ml
 from tabulon.operators.media import image_features
-from tabulon.session import work_path
-from tabulon.sources.tables import read_table
+from tabulon.session import is_finished, mark_finished, work_path
+from tabulon.sources.tables import read_table, table_version
 
 TRAIN_ROWS = 5000
 TEST_ROWS = 10000
@@ -34,13 +34,14 @@ def fixed_split(digits: DataFrame, train_rows: int = TRAIN_ROWS, test_rows: int
                 seed: int = SPLIT_SEED) -> DataFrame:
     """Shuffle by a key hash and take exactly ``train_rows`` + ``test_rows`` rows (fewer if fewer exist).
 
-    The top-k by hash is a distributed TakeOrderedAndProject; ranking then runs on that bounded set only.
+    Only ids go through the distributed top-k and the ranking; the bounded list of chosen ids then picks the rows.
     """
-    keyed = digits.withColumn("_h", hash_prefix_int("sample_id", seed))
-    order = [F.col("_h").asc(), F.col("sample_id").asc()]
+    keyed = digits.select(F.col("sample_id").alias("_id")).withColumn("_h", hash_prefix_int("_id", seed))
+    order = [F.col("_h").asc(), F.col("_id").asc()]
     top = keyed.orderBy(*order).limit(train_rows + test_rows)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.withColumn("split", F.when(F.col("rank") <= train_rows, "train").otherwise("test")).drop("_h")
+    split = F.when(F.col("rank") <= train_rows, "train").otherwise("test").alias("split")
+    return digits.join(F.broadcast(ranked.select("_id", "rank", split)), F.col("sample_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def digit_fixed_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,11 @@ def digit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sample_id", "split", vector_to_array("features").alias("features"))
 
 
-def train_digit_pipeline(spark: SparkSession, data_dir: str, model_dir: str, max_iter: int = 100):
+def train_digit_pipeline(spark: SparkSession, data_dir: str, model_dir: str, max_iter: int = 100,
+                         train_rows: int = TRAIN_ROWS, test_rows: int = TEST_ROWS):
     """Fit standardiser + L1 multinomial logistic regression on the training digits and save both as one
     pipeline. Returns (pipeline model, split frame)."""
-    split = fixed_split(usable_digits(spark, data_dir)).cache()
+    split = fixed_split(usable_digits(spark, data_dir), train_rows, test_rows).cache()
     train = split.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=L1_PER_ROW, elasticNetParam=1.0, standardization=False, maxIter=max_iter,
@@ -78,10 +80,16 @@ def train_digit_pipeline(spark: SparkSession, data_dir: str, model_dir: str, max
     return model, split
 
 
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the classifier for these very digits is kept."""
+    return work_path(spark, "models", "digits", table_version(spark, data_dir, "digit_samples"))
+
+
 def digit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the digit classifier; report test accuracy, row counts and the share of zero weights."""
-    model_dir = work_path(spark, "models", "digits")
-    model, split = train_digit_pipeline(spark, data_dir, model_dir)
+    out = _model_dir(spark, data_dir)
+    model, split = train_digit_pipeline(spark, data_dir, out + "/pipeline")
+    mark_finished(spark, out)
     test = split.where(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
     scored = model.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
@@ -93,14 +101,15 @@ def digit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ("test_rows", counts.get("test", 0)), ("zero_weight_share", zero_share)])
 
 
-def digit_training_history(spark: SparkSession, data_dir: str, checkpoints=(1, 2, 5, 10, 20, 50, 100)) -> DataFrame:
-    """Training objective per iteration, with validation log-loss at checkpoint iteration counts.
+def digit_training_history(spark: SparkSession, data_dir: str, max_iter: int = 20, train_rows: int = TRAIN_ROWS,
+                           test_rows: int = TEST_ROWS) -> DataFrame:
+    """Training objective and validation log-loss after every iteration.
 
-    Columns (iteration, training_loss, validation_loss); validation loss is null between checkpoints and
-    when there are no test digits.
+    Columns (iteration, training_loss, validation_loss); iteration 0 is the start, before any fitting, and has no
+    validation loss, like every iteration when there are no test digits.
     """
     model_dir = work_path(spark, "models", "digits_history")
-    model, split = train_digit_pipeline(spark, data_dir, model_dir)
+    model, split = train_digit_pipeline(spark, data_dir, model_dir, max_iter, train_rows, test_rows)
     history = model.stages[-1].summary.objectiveHistory
     test = split.where(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
     train = split.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
@@ -108,9 +117,7 @@ def digit_training_history(spark: SparkSession, data_dir: str, checkpoints=(1, 2
     val = {}
     if has_test:
         std = model.stages[0]
-        for k in checkpoints:
-            if k > len(history):
-                break
+        for k in range(1, len(history)):
             lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                                     regParam=L1_PER_ROW, elasticNetParam=1.0, standardization=False, maxIter=k)
             m = lr.fit(std.transform(train))
@@ -135,14 +142,13 @@ def score_images(spark: SparkSession, uploads: DataFrame, model_dir: str) -> Dat
 
 
 def digit_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every uploaded image with the saved digit pipeline (trained first if none is saved)."""
-    model_dir = work_path(spark, "models", "digits")
-    try:
-        PipelineModel.load(model_dir)
-    except Exception:  # no saved pipeline yet: train and save it once
-        train_digit_pipeline(spark, data_dir, model_dir)
+    """Score every uploaded image with the pipeline saved for this folder's digits (trained first if there is none)."""
+    out = _model_dir(spark, data_dir)
+    if not is_finished(spark, out):
+        train_digit_pipeline(spark, data_dir, out + "/pipeline")
+        mark_finished(spark, out)
     uploads = read_table(spark, data_dir, "image_uploads").select("upload_id", "image")
-    return score_images(spark, uploads, model_dir)
+    return score_images(spark, uploads, out + "/pipeline")
 
 
 # ---- DuckDB statement used as an independent check ----

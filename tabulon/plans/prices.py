@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import epoch_day
 from tabulon.operators import series
-from tabulon.session import work_path
+from tabulon.session import cut_lineage, work_path
 from tabulon.sources.tables import read_table
 
 TRAIN_FRACTION = 0.9
@@ -122,6 +122,8 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
     """Fit linear next-day models on 'train' windows, choose by hold-out MSE, forecast recursively.
 
     Returns (forecast rows, candidate report, chosen setting). The chosen model is saved to ``model_dir``.
+    Every market gets a forecast: a window shorter than 30 days is filled up with its oldest value, and a market
+    without training days repeats its last price.
     """
     windows = lookback(scaled).withColumn("features", array_to_vector("inputs"))
     train = windows.where(F.col("split") == "train")
@@ -143,18 +145,18 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
     chosen = LinearRegressionModel.load(model_dir)
     report_df = spark.createDataFrame(report, "reg_param double, train_mse double, test_mse double")
 
-    usable = scaled.where(F.col("scaled").isNotNull())
     recent = Window.partitionBy("market").orderBy(F.col("day").desc())
-    last = (usable.withColumn("_r", F.row_number().over(recent)).where(F.col("_r") <= LOOKBACK)
+    last = (scaled.withColumn("_r", F.row_number().over(recent)).where(F.col("_r") <= LOOKBACK)
             .groupBy("market").agg(F.sort_array(F.collect_list(F.struct("day", "scaled", "price"))).alias("_w"),
                                    F.max("day").alias("last_day"), F.first("lo").alias("lo"),
-                                   F.first("hi").alias("hi"), F.count(F.lit(1)).alias("_k"))
-            .where(F.col("_k") == LOOKBACK)
-            .withColumn("window", F.transform("_w", lambda s: s["scaled"]))
+                                   F.first("hi").alias("hi"))
+            .withColumn("_known", F.transform("_w", lambda s: F.coalesce(s["scaled"], F.lit(0.0))))
+            .withColumn("window", F.concat(F.array_repeat(F.get("_known", F.lit(0)), LOOKBACK - F.size("_known")), "_known"))
             .withColumn("last_price", F.element_at("_w", -1)["price"]))
     fc = _recursive_forecast(last, chosen.coefficients.toArray().tolist(), chosen.intercept, HORIZON)
     def unscale(v):
-        return F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(F.col("lo") + v * (F.col("hi") - F.col("lo")))
+        return (F.when(F.col("lo").isNull(), F.col("last_price")).when(F.col("hi") == F.col("lo"), F.col("lo"))
+                .otherwise(F.col("lo") + v * (F.col("hi") - F.col("lo"))))
 
     steps = fc.select("market", "last_day", "last_price", "lo", "hi",
                       F.posexplode("preds").alias("i", "p")).select(
@@ -168,7 +170,8 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
 def price_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn next-day price from 30-day windows, pick the best candidate on the hold-out, forecast 30 days."""
     out = work_path(spark, "models", "price_forecaster")
-    forecast_rows, report, _ = train_price_forecaster(spark, _scaled(spark, data_dir), out + "/model")
+    daily = cut_lineage(spark, _scaled(spark, data_dir), "scaled-prices")  # fits and scores read days, not raw ticks
+    forecast_rows, report, _ = train_price_forecaster(spark, daily, out + "/model")
     report.write.mode("overwrite").parquet(out + "/candidates")
     return forecast_rows
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -58,3 +59,19 @@ def cut_lineage(spark: SparkSession, df, name: str):
     path = fresh_work_path(spark, "stages", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether ``mark_finished`` was called for the outputs in ``path``."""
+    try:
+        spark.read.parquet(path + "/finished")
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """State that all outputs in ``path`` are written; a job that was cut short leaves no such mark."""
+    spark.range(1).write.mode("overwrite").parquet(path + "/finished")

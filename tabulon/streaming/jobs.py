@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tabulon.functions.calendar import epoch_day
 from tabulon.operators import freight, sales
 from tabulon.plans import demand
-from tabulon.session import fresh_work_path
+from tabulon.session import work_path
 from tabulon.sources.tables import read_table, table_path
 from tabulon.streaming.incremental import current_view, file_stream, run_keyed_aggregate
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    return file_stream(spark, table_path(data_dir, name) + "*", schema, max_files_per_trigger=max_files)  # a file or a folder
 
 
 def product_totals_from_stream(spark: SparkSession, docs: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -36,13 +36,16 @@ def product_totals_from_stream(spark: SparkSession, docs: DataFrame, output_dir:
 
 def severity_from_stream(spark: SparkSession, events: DataFrame, shipments: DataFrame, output_dir: str,
                          checkpoint_dir: str) -> DataFrame:
-    """Daily state severity kept current over a stream of weather events (late events included)."""
-    scored = freight.score_weather_events(events)
-    relevant = scored.join(freight.origin_states(shipments), "State", "left_semi")
-    relevant = relevant.where(F.col("State").isNotNull() & F.col("FormatDate").isNotNull())
-    run_keyed_aggregate(relevant, ["State", "FormatDate"], [F.sum("EventSeverity").alias("EventSeverity")],
+    """Daily state severity kept current over a stream of weather events (late events included).
+
+    All states are summed, and those that originate shipments are chosen when the result is read: a state whose first
+    shipment comes later has its earlier weather too.
+    """
+    scored = freight.score_weather_events(events).where(F.col("State").isNotNull() & F.col("FormatDate").isNotNull())
+    run_keyed_aggregate(scored, ["State", "FormatDate"], [F.sum("EventSeverity").alias("EventSeverity")],
                         output_dir, checkpoint_dir)
-    return current_view(spark, output_dir, ["State", "FormatDate"], ["EventSeverity"])
+    return current_view(spark, output_dir, ["State", "FormatDate"], ["EventSeverity"],
+                        lambda df: df.join(freight.origin_states(shipments), "State", "left_semi"))
 
 
 def pickups_from_stream(spark: SparkSession, requests: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -70,31 +73,32 @@ def prices_from_stream(spark: SparkSession, ticks: DataFrame, output_dir: str, c
 
 
 def _run_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Results and progress of a stream over a data folder: the same at every call, so that only new files are read."""
     tag = hashlib.md5(data_dir.encode()).hexdigest()[:12]
-    base = fresh_work_path(spark, "streams", name, tag)
+    base = work_path(spark, "streams", name, tag)
     return base + "/results", base + "/checkpoint"
 
 
 def product_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored register documents replayed as a stream into product totals (a fresh run over the whole table)."""
+    """Product totals over the register documents that have arrived so far."""
     out, ckpt = _run_dirs(spark, "product_totals", data_dir)
     return product_totals_from_stream(spark, _table_stream(spark, data_dir, "register_docs"), out, ckpt)
 
 
 def weather_severity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather events replayed as a stream into daily state severity."""
+    """Daily state severity over the weather events that have arrived so far."""
     out, ckpt = _run_dirs(spark, "weather_severity", data_dir)
     ships = read_table(spark, data_dir, "shipments").select("OrgState")
     return severity_from_stream(spark, _table_stream(spark, data_dir, "weather_events"), ships, out, ckpt)
 
 
 def pickup_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup requests replayed as a stream into daily demand per carrier."""
+    """Daily demand per carrier over the pickup requests that have arrived so far."""
     out, ckpt = _run_dirs(spark, "pickup_daily", data_dir)
     return pickups_from_stream(spark, _table_stream(spark, data_dir, "pickup_requests"), out, ckpt)
 
 
 def price_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade intervals replayed as a stream into daily mean prices."""
+    """Daily mean prices over the trade intervals that have arrived so far."""
     out, ckpt = _run_dirs(spark, "price_daily", data_dir)
     return prices_from_stream(spark, _table_stream(spark, data_dir, "price_ticks"), out, ckpt)

@@ -1,13 +1,15 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import SMALL
+from conftest import SMALL, same_rows
 from tabulon.operators import ml
 from tabulon.operators.anomaly import isolation_scores
 from tabulon.plans import delay, digits, fraud, speech
+from tabulon.sources.tables import read_table, table_version
 
 
 def test_digit_pipeline_reloads_and_predicts_identically(spark, scratch):
@@ -76,10 +78,46 @@ def test_clip_transcripts_join_first_alternatives_in_order(spark):
     assert got == {"c1": ("hello world", 2)}
 
 
-def test_isolation_forest_large_input_uses_disjoint_samples(spark):
-    base = spark.range(60000).select(F.col("id"), F.randn(3).alias("a"), F.randn(4).alias("b"))
+@pytest.mark.parametrize("rows", [3000, 60000])
+def test_isolation_forest_finds_outliers_at_any_size(spark, rows):
+    base = spark.range(rows).select(F.col("id"), F.randn(3).alias("a"), F.randn(4).alias("b"))
     odd = spark.createDataFrame([(10 ** 7 + i, 9.0, -9.0) for i in range(3)], "id long, a double, b double")
     scores = isolation_scores(base.unionByName(odd), "id", ["a", "b"], trees=50, sample_size=128)
-    top = scores.orderBy(F.desc("score")).limit(600).collect()  # the top 1%
+    top = scores.orderBy(F.desc("score")).limit(rows // 100).collect()
     assert {10 ** 7 + i for i in range(3)} <= {r.id for r in top}
-    assert scores.count() == 60003
+    assert scores.count() == rows + 3
+
+
+def test_delay_forest_is_judged_on_rows_it_never_saw(spark):
+    info = delay.train_delay_forest(spark, SMALL, {"maxDepth": [4], "maxBins": [70], "numTrees": [5]})
+    rows = delay.forest_rows(spark, SMALL)
+    held_out = {r.load_id for r in rows.where("not _is_train").select("load_id").collect()}
+    stored = spark.read.parquet(info["dir"] + "/test_predictions")
+    assert {r.load_id for r in stored.collect()} == held_out
+    assert not held_out & {r.load_id for r in rows.where("_is_train").select("load_id").collect()}
+    again = PipelineModel.load(info["dir"] + "/pipeline").transform(rows.where("not _is_train"))
+    assert same_rows(again.select("load_id", "prediction").collect(), stored.select("load_id", "prediction").collect())
+    # both reports read the run above: another search over the whole grid would take minutes
+    assert sum(r["count"] for r in delay.delay_confusion_matrix(spark, SMALL).collect()) == stored.count()
+    importances = delay.delay_feature_importance(spark, SMALL).collect()
+    assert len(importances) == 17 and abs(sum(r.importance for r in importances) - 1) < 1e-9
+
+
+def test_delay_svm_reports_the_setting_it_chose(spark):
+    got = {r[0]: r[1] for r in delay.delay_svm_training(spark, SMALL, {"maxIter": [5], "regParam": [0.1]}).collect()}
+    assert (got["best_iterations"], got["best_penalty"]) == (5, 0.1) and 0 <= got["auc"] <= 1 and got["test_rows"] > 0
+
+
+def test_models_are_kept_by_the_files_they_came_from(spark, scratch):
+    digits_table = read_table(spark, SMALL, "digit_samples")
+    digits_table.write.parquet(f"{scratch}/digit_samples.parquet")
+    first = table_version(spark, scratch, "digit_samples")
+    assert first == table_version(spark, scratch, "digit_samples") != table_version(spark, SMALL, "digit_samples")
+    digits_table.write.mode("overwrite").parquet(f"{scratch}/digit_samples.parquet")
+    assert table_version(spark, scratch, "digit_samples") != first
+
+
+def test_every_iteration_has_a_validation_loss(spark):
+    rows = digits.digit_training_history(spark, SMALL, max_iter=4, train_rows=40, test_rows=15).collect()
+    assert [r.iteration for r in rows] == list(range(len(rows))) and len(rows) > 2
+    assert all(r.validation_loss > 0 for r in rows[1:])

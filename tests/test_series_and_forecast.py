@@ -98,3 +98,14 @@ def test_boxcox_power_may_be_large():
     steps = np.linspace(1.0, 2.0, 48)
     assert 30 < boxcox_lambda(600 * steps ** (1 / 55)) < 90
     assert boxcox_lambda(steps ** -0.02) < -20
+
+
+def test_markets_with_little_history_get_a_forecast_too(spark, scratch):
+    days = [("long", d, 100.0 + d % 7) for d in range(60)] + [("short", d, 50.0 + d) for d in range(20)] + [("new", 3, 8.0)]
+    daily = spark.createDataFrame(days, "market string, d int, price double").select(
+        "market", F.date_add(F.lit("2020-01-01").cast("date"), F.col("d")).alias("day"), "price")
+    rows, _, _ = prices.train_price_forecaster(spark, prices.minmax_scaled(prices.chronological_split(daily)), scratch + "/m")
+    values = {(r.market, r.step): r.value for r in rows.collect()}
+    assert sorted(values) == sorted((m, s) for m in ("long", "short", "new") for s in range(31))
+    assert values["short", 0] == 69.0 and {values["new", s] for s in range(31)} == {8.0}
+    assert None not in values.values()

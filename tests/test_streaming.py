@@ -1,9 +1,10 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import SMALL, duck, same_rows
-from tabulon.plans import demand, prices, sales
+from tabulon.plans import demand, freight, prices, sales
 from tabulon.streaming import jobs
 from tabulon.streaming.incremental import file_stream
 from tabulon.sources.tables import read_table
@@ -45,3 +46,18 @@ def test_table_streams_equal_batch_results(spark):
     con = duck(SMALL)
     assert same_rows(jobs.product_totals_stream(spark, SMALL).collect(), con.sql(sales.PRODUCT_TOTALS_SQL).fetchall())
     assert same_rows(jobs.price_daily_stream(spark, SMALL).collect(), con.sql(prices.DAILY_MEANS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("stream, batch, table", [
+    (jobs.product_totals_stream, sales.product_totals, "register_docs"),
+    (jobs.weather_severity_stream, freight.daily_state_severity, "weather_events"),
+    (jobs.pickup_daily_stream, demand.daily_pickup_totals, "pickup_requests"),
+    (jobs.price_daily_stream, prices.daily_price_means, "price_ticks")])
+def test_streams_over_folders_go_on_where_they_stopped(spark, scratch, stream, batch, table):
+    rows = read_table(spark, SMALL, table).withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(2)))
+    read_table(spark, SMALL, "shipments").write.parquet(f"{scratch}/shipments.parquet")
+    for part in range(2):
+        rows.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+        assert same_rows(stream(spark, scratch).collect(), batch(spark, scratch).collect())
+    progress = spark.read.parquet(jobs._run_dirs(spark, stream.__name__.removesuffix("_stream"), scratch)[0])
+    assert progress.select("batch_id").distinct().count() == 2
