@@ -221,7 +221,8 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
     rows = rows.withColumn("mark", F.xxhash64("doc", "text")).withColumn("doc", F.coalesce("doc", F.lit(-1 << 63)))
     anchors = cut_lineage(spark, rows.mapInArrow(_anchors, "doc long, mark long, anchor long, first long"), "anchors")
     again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
-    chosen = anchors.join(again, "anchor").groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts"))
+    chosen = cut_lineage(spark, anchors.join(again, "anchor").groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
+                         "recurring-anchors")
     segments = rows.join(chosen, ["doc", "mark"]).mapInArrow(
         _segments, "doc long, mark long, first long, anchor long, digest binary, segment binary")
     different = segments.groupBy("anchor", "digest", "segment").agg(F.count(F.lit(1)).alias("places"))
