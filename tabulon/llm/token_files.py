@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache, partial
 
@@ -30,41 +31,62 @@ from tabulon.session import fresh_work_path
 from tabulon.sources.tables import read_table
 
 #: Ids in a chunk, the id that ends a document, and the words remembered before the memory starts anew.
-CHUNK, END_ID, REMEMBERED = 1 << 16, 0, 2_000_000
+CHUNK, END_ID, REMEMBERED = 1 << 16, 0, 1_000_000
 
 _CHUNKS = "part long, chunk long, n_ids long, keys array<long>, starts array<long>, planes array<binary>"
 _READ = "part long, key long, local_start long, n_tokens long, ids_crc32 long"
 
 #: Byte-level vocabularies join a space to the word after it, so nothing spans the place before such a space.
-_BREAK = re.compile(r" (?=\S)")
+_BREAK, _RUN = re.compile(r" (?=\S)"), re.compile(r" \s")
 
+#: Nor does anything span the place between Latin letters and an ASCII character that isn't one.
+_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([\x00-@\[-`{-\x7f].*)?", re.DOTALL)
 
-class _Pieces(dict):
-    """Ids (as bytes) of text pieces, each encoded by the tokenizer when first asked for."""
+#: Byte-level vocabularies write visible Latin-1 characters as they are and number the other bytes from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
+
+def _packed(ids) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Words(dict):
+    """Ids (as bytes) of what follows a space, each encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
+        self.tokenizer, self.model, self.tails = tokenizer, tokenizer.model, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) + len(self.tails) > REMEMBERED:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
+            self.tails.clear()
+        match = _WORD.fullmatch(piece)
+        if not match:
+            ids = _packed(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids)
+        elif match[2]:
+            if (tail := self.tails.get(match[2])) is None:
+                tail = self.tails[match[2]] = _packed(self.tokenizer.encode(match[2], add_special_tokens=False).ids)
+            ids = self[match[1]] + tail
+        else:  # such a word is one pre-token
+            letters = f" {piece}".encode().decode("latin-1").translate(_LETTERS)
+            ids = _packed([token.id for token in self.model.tokenize(letters)])
+        self[piece] = ids
         return ids
 
 
 class Encoder:
-    """A tokenizer of the ``tokenizers`` library that encodes recurring words once."""
+    """A byte-level tokenizer of the ``tokenizers`` library that encodes recurring words once."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.later = _Pieces(self.tokenizer, " ")
+        self.later = _Words(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian unsigned 32-bit integers."""
-        first, *rest = _BREAK.split(text)
-        start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes()
-        return start + b"".join(map(self.later.__getitem__, rest))
+        first, *rest = _BREAK.split(text) if _RUN.search(text) else text.split(" ")
+        return _packed(self.tokenizer.encode(first, add_special_tokens=False).ids) + b"".join(map(self.later.__getitem__, rest))
 
 
 encoder = lru_cache(maxsize=1)(Encoder)  # one per Python worker

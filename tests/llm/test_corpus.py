@@ -107,6 +107,16 @@ def test_token_files_round_trip(docs, rows, none, spark, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_remembered_words_encode_as_the_whole_text_does():
+    file = os.path.join(FILES, "byte_bpe_50k.json")
+    encode, whole = token_files.Encoder(file).encode, Tokenizer.from_file(file).encode
+    rng = np.random.default_rng(2)
+    parts = [*"abZ'r.,!$19 \n\t\u0301\u3000", " the", " ", "  ", " \n", "\xe9", "\xd7", "\u0130", "\u65e5", "'re", "<|endoftext|>"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts, rng.integers(0, 30)))
+        assert encode(text) == np.array(whole(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_fingerprint_follows_its_definition():
     for text in ("", "one", "one two three", "A b  c\td e f e d c b a b c d e"):
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
