@@ -25,6 +25,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ WINDOW, ANCHOR = 35, 8
 #: Characters of segments that share an automaton, and of those with one anchor that a task holds at a time.
 BLOCK_CHARS, GROUP_CHARS = 1 << 20, 32 << 20
 
+#: Characters of different segments that a task gathers before it sends them.
+SENT_CHARS = 16 << 20
+
 #: The base of the rolling hash over bytes, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -85,19 +89,49 @@ def _anchors(batches):
                                          names=["doc", "mark", "anchor", "first"])
 
 
-def _segments(batches):
-    """The text around each recurring anchor, with its digest and place."""
+def _pack(batches):
+    """The joined words of each text, compressed for the way to other machines."""
+    for batch in batches:
+        packed = pa.array(map(zstandard.ZstdCompressor().compress, _joined(batch)), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("mark"), packed], names=["doc", "mark", "packed"])
+
+
+def _unpacked(batch):
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(packed.as_py()) for packed in batch.column("packed"))
+
+
+def _segments(batch):
+    """(doc, mark, first word, anchor, text around it) of each recurring anchor."""
+    for doc, mark, chosen, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "mark", "firsts")), _unpacked(batch)):
+        anchors, first, last, starts = find_anchors(text)
+        kept = np.isin(first, chosen)
+        for anchor, a, b in zip(anchors[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
+            yield doc, mark, a, anchor, text[starts[a]:starts[b + WINDOW] - 1]
+
+
+def _places(batches):
+    schema = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("first", pa.int64()), ("digest", pa.binary())])
     for batch in batches:
-        rows = []
-        for doc, mark, chosen, text in zip(batch.column("doc").to_pylist(), batch.column("mark").to_pylist(), batch.column("firsts").to_pylist(), _joined(batch)):
-            anchors, first, last, starts = find_anchors(text)
-            kept = np.isin(first, chosen)
-            for anchor, a, b in zip(anchors[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
-                part = text[starts[a]:starts[b + WINDOW] - 1]
-                rows.append((doc, mark, a, anchor, xxhash.xxh128_digest(part), part))
-        for at in range(0, len(rows), 20_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[at:at + 20_000]), (*[pa.int64()] * 4, pa.binary(), pa.binary()))],
-                                             names=["doc", "mark", "first", "anchor", "digest", "segment"])
+        yield _table([(doc, mark, first, xxhash.xxh128_digest(part)) for doc, mark, first, _, part in _segments(batch)], schema)
+
+
+def _different(batches):
+    """Segments with their number of places; those that meet here are sent once."""
+    schema = pa.schema([("anchor", pa.int64()), ("digest", pa.binary()), ("segment", pa.binary()), ("places", pa.int64())])
+
+    def counted():
+        return _table([(anchor, xxhash.xxh128_digest(part), part, count) for (anchor, part), count in held.items()], schema)
+
+    held, chars = Counter(), 0
+    for batch in batches:
+        for *_, anchor, part in _segments(batch):
+            chars += 0 if (anchor, part) in held else len(part)
+            held[anchor, part] += 1
+            if chars > SENT_CHARS:
+                yield counted()
+                held, chars = Counter(), 0
+    yield counted()
 
 
 def confirm_passages(segments: list[tuple[bytes, int]]) -> set[bytes]:
@@ -139,7 +173,7 @@ def _table(rows, schema):
 
 
 def _search(batches, most):
-    """Spans of recurring words in each different segment; rows come sorted by anchor.
+    """Spans of recurring words in each different segment; rows come sorted by anchor and digest.
 
     Segments of an anchor that has over ``most`` characters of them come back whole, to be split up.
     """
@@ -154,6 +188,9 @@ def _search(batches, most):
     for _, group in groupby(rows(), key=lambda row: row[0]):
         held, chars, large = [], 0, False
         for _, digest, text, count in group:
+            if held and held[-1][0] == digest:
+                held[-1] = digest, text, held[-1][2] + count
+                continue
             held.append((digest, text, count))
             chars += len(text)
             if chars > most:
@@ -181,8 +218,11 @@ def _windows(batches):
 
 
 def recurring_spans(different: DataFrame, most: int = GROUP_CHARS) -> DataFrame:
-    """(digest, start, end): the words of recurring windows in segments (anchor, digest, segment, places)."""
-    found = cut_lineage(different.sparkSession, different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    """(digest, start, end): the words of recurring windows in segments (anchor, digest, segment, places).
+
+    A segment may come in several rows, each with a part of its places.
+    """
+    found = cut_lineage(different.sparkSession, different.repartition("anchor").sortWithinPartitions("anchor", "digest").mapInArrow(
         partial(_search, most=most), "digest binary, start long, end long, segment binary, places long"), "recurring-spans")
     spans, large = found.where("segment is null").select("digest", "start", "end"), found.where("segment is not null")
     if not large.isEmpty():
@@ -195,12 +235,12 @@ def recurring_spans(different: DataFrame, most: int = GROUP_CHARS) -> DataFrame:
 def _remove(batches):
     for batch in batches:
         made = []
-        for spans, text in zip(batch.column("spans").to_pylist(), batch.column("text").cast(pa.binary())):
-            words = text.as_py().split()
+        for spans, text in zip(batch.column("spans").to_pylist(), _unpacked(batch)):
+            words = text.split()
             keep = np.ones(len(words), bool)
             for span in spans or ():
                 keep[span["start"]:span["end"]] = False
-            kept = b" ".join(w for w, k in zip(words, keep.tolist()) if k) if spans else b" ".join(words)
+            kept = b" ".join(w for w, k in zip(words, keep.tolist()) if k) if spans else text
             made.append((len(words), len(words) - int(keep.sum()), kept))
         columns = [pa.array(c, k) for c, k in zip(zip(*made), (pa.int64(), pa.int64(), pa.binary()))] if made else [
             pa.array([], k) for k in (pa.int64(), pa.int64(), pa.binary())]
@@ -223,13 +263,14 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
     again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
     chosen = cut_lineage(spark, anchors.join(again, "anchor").groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
                          "recurring-anchors")
-    segments = rows.join(chosen, ["doc", "mark"]).mapInArrow(
-        _segments, "doc long, mark long, first long, anchor long, digest binary, segment binary")
-    different = segments.groupBy("anchor", "digest", "segment").agg(F.count(F.lit(1)).alias("places"))
+    packed = rows.mapInArrow(_pack, "doc long, mark long, packed binary")
+    found = packed.join(chosen, ["doc", "mark"])
+    different = found.mapInArrow(_different, "anchor long, digest binary, segment binary, places long")
     merged = recurring_spans(different, most).groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("inside"))
-    places = segments.select("doc", "mark", "first", "digest").join(merged, "digest").groupBy("doc", "mark").agg(F.flatten(F.collect_list(
+    segments = found.mapInArrow(_places, "doc long, mark long, first long, digest binary")
+    places = segments.join(merged, "digest").groupBy("doc", "mark").agg(F.flatten(F.collect_list(
         F.transform("inside", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["end"] + F.col("first")).alias("end"))))).alias("spans"))
-    return rows.join(places, ["doc", "mark"], "left").mapInArrow(
+    return packed.join(places, ["doc", "mark"], "left").mapInArrow(
         _remove, "doc long, n_words long, n_removed long, kept_sha256 string, kept string").select(
         F.when(F.col("doc") != -1 << 63, F.col("doc")).alias(key), "n_words", "n_removed", "kept_sha256", "kept")
 
