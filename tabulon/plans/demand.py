@@ -3,7 +3,7 @@ sums, period means, seasonal profiles, Box-Cox, moving-average forecast and stat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import weekday
@@ -35,6 +35,27 @@ def daily_pickup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(requests(spark, data_dir))
 
 
+def carrier_share(req: DataFrame, main: int = 5) -> DataFrame:
+    """Each carrier's share of the loads of every day it has requests on, marking the carriers with the most loads.
+
+    Requests without a carrier count towards the day only. The share is null where the day's sum isn't above 0. Carriers
+    with equal sums rank by name, those without any quantity last.
+    """
+    daily = req.groupBy(F.col("Carrier").alias("carrier"), F.to_date("PickupDate").alias("day")).agg(
+        F.sum("quantity").cast("bigint").alias("quantity"))
+    of_day = F.sum("quantity").over(Window.partitionBy("day"))  # a row per carrier
+    shares = daily.withColumn("share", F.when(of_day > 0, F.col("quantity") / of_day)).where("carrier is not null")
+    largest = (req.where("Carrier is not null").groupBy(F.col("Carrier").alias("carrier")).agg(F.sum("quantity").alias("all"))
+               .orderBy(F.desc_nulls_last("all"), "carrier").limit(main).select("carrier", F.lit(True).alias("main")))
+    return shares.join(F.broadcast(largest), "carrier", "left").select(
+        "carrier", "day", "quantity", "share", F.coalesce("main", F.lit(False)).alias("main"))
+
+
+def pickup_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of the day's loads over time, with the five main carriers marked."""
+    return carrier_share(requests(spark, data_dir))
+
+
 def _dense(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_totals(requests(spark, data_dir)).select(
         "carrier", "day", F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
@@ -264,3 +285,13 @@ SELECT carrier, CASE WHEN pos <= ROUND_EVEN(n / 2.0, 0) THEN 1 ELSE 2 END AS hal
        AVG(mean) AS mean, VAR_SAMP(mean) AS var
 FROM s GROUP BY 1, 2
 """
+
+CARRIER_SHARE_SQL = """
+WITH days AS (SELECT CAST(PickupDate AS DATE) AS day, sum(quantity) AS loads FROM pickup_requests GROUP BY 1),
+carriers AS (SELECT Carrier, row_number() OVER (ORDER BY sum(quantity) DESC NULLS LAST, Carrier) <= 5 AS main
+             FROM pickup_requests WHERE Carrier IS NOT NULL GROUP BY 1),
+daily AS (SELECT Carrier, CAST(PickupDate AS DATE) AS day, sum(quantity) AS quantity FROM pickup_requests GROUP BY 1, 2)
+SELECT Carrier AS carrier, day, CAST(quantity AS BIGINT) AS quantity,
+       CASE WHEN loads > 0 THEN CAST(quantity AS DOUBLE) / CAST(loads AS DOUBLE) END AS share, main
+FROM daily JOIN days USING (day) JOIN carriers USING (Carrier)
+"""

@@ -37,6 +37,12 @@ def shipment_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.attribute_rates(df, RATE_ATTRIBUTES, F.col("ConRetraso") == 1, F.col("PickupDate").isNotNull())
 
 
+def shipment_route_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed and total shipments per route, from one state to another; a null state is a value of its own."""
+    return freight.trim_states(shipments(spark, data_dir)).groupBy("OrgState", "DestState").agg(
+        F.count_if(F.col("ConRetraso") == 1).alias("delayed"), F.count("PickupDate").alias("total"))
+
+
 def shipment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing values and distinct values per column, plus the latest pickup day."""
     df = shipments(spark, data_dir)
@@ -266,3 +272,9 @@ SELECT column_name, value, COUNT(*) AS frequency,
        CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY COUNT(*) DESC, value) - 1 AS INTEGER) AS idx
 FROM long WHERE value IS NOT NULL GROUP BY column_name, value
 """
+
+ROUTE_DELAY_RATES_SQL = """
+SELECT trim(OrgState) AS OrgState, trim(DestState) AS DestState,
+       count(*) FILTER (WHERE ConRetraso = 1) AS delayed, count(PickupDate) AS total
+FROM shipments GROUP BY 1, 2
+"""

@@ -131,3 +131,18 @@ def test_cumulative_counts_across_range_partitions(spark):
     for v in sorted(counts):
         running += counts[v]
         assert got[v] == (counts[v], running, 3000)
+
+
+def test_rejected_items_name_the_unreadable_field(spark):
+    docs = [(4, "c9", [[("pan", "7", "0.00"), ("uva", "siete", "2.10"), ("sal", "0", None)], [(None, " 1", "1,5")]])]
+    found = ops.rejected_items(ops.flatten_purchases(spark.createDataFrame(docs, DOCS))).collect()
+    assert {tuple(r) for r in found} == {(4, "c9", 0, 1, "uva", "siete", "2.10", True, False), (4, "c9", 0, 2, "sal", "0", None, False, True),
+                                         (4, "c9", 1, 0, None, " 1", "1,5", True, True)}
+
+
+@pytest.mark.parametrize("data", [SMALL, ODD])
+def test_rejected_items_are_those_that_count_as_zero(spark, data):
+    key = ["doc_id", "purchase_pos", "item_pos"]
+    items, rejected = sales.register_line_items(spark, data), sales.register_rejected_items(spark, data)
+    assert items.join(rejected, key, "left_semi").where("cantidad <> 0 or precio_unitario <> 0").isEmpty()
+    assert rejected.join(items, key, "left_anti").isEmpty()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL, duck, same_rows
 from tabulon.operators import forecast
-from tabulon.plans import demand, prices
+from tabulon.plans import demand, prices, shipments
 
 
 def test_boxcox_lambda_maximises_likelihood():
@@ -109,3 +109,24 @@ def test_markets_with_little_history_get_a_forecast_too(spark, scratch):
     assert sorted(values) == sorted((m, s) for m in ("long", "short", "new") for s in range(31))
     assert values["short", 0] == 69.0 and {values["new", s] for s in range(31)} == {8.0}
     assert None not in values.values()
+
+
+def test_carrier_shares(spark):
+    rows = [("a", "2021-03-01 08:00:00", 6), ("a", "2021-03-01 19:00:00", None), ("b", "2021-03-01 09:00:00", 3), (None, "2021-03-01 10:00:00", 3),
+            ("b", "2021-03-02 09:00:00", -2), ("c", "2021-03-03 09:00:00", None), ("a", "2021-03-03 09:00:00", 5)]
+    req = spark.createDataFrame(rows, "Carrier string, PickupDate string, quantity bigint").withColumn("PickupDate", F.to_timestamp("PickupDate"))
+    found = {(r.carrier, r.day.day): (r.quantity, r.share, r.main) for r in demand.carrier_share(req, main=1).collect()}
+    assert found == {("a", 1): (6, 0.5, True), ("b", 1): (3, 0.25, False), ("b", 2): (-2, None, False), ("c", 3): (None, None, False),
+                     ("a", 3): (5, 1.0, True)}
+
+
+@pytest.mark.parametrize("data", [SMALL, ODD])
+def test_carrier_and_route_queries_match_sql(spark, data):
+    for query, sql in ((demand.pickup_carrier_share, demand.CARRIER_SHARE_SQL), (shipments.shipment_route_delay_rates, shipments.ROUTE_DELAY_RATES_SQL)):
+        assert same_rows(query(spark, data).collect(), duck(data).execute(sql).fetchall())
+
+
+def test_routes_add_up_to_origin_rates(spark):
+    routes = shipments.shipment_route_delay_rates(spark, SMALL).groupBy("OrgState").agg(F.sum("delayed"), F.sum("total"))
+    origins = shipments.shipment_delay_rates(spark, SMALL).where("attribute = 'OrgState'").select("value", "delayed", "total")
+    assert same_rows(routes.collect(), origins.collect())
