@@ -263,7 +263,8 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
     again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
     chosen = cut_lineage(spark, anchors.join(again, "anchor").groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
                          "recurring-anchors")
-    packed = rows.mapInArrow(_pack, "doc long, mark long, packed binary")
+    # The filter drops nothing. Inner joins add it by themselves; with it here, both joins share one exchange of the texts.
+    packed = rows.mapInArrow(_pack, "doc long, mark long, packed binary").where("doc is not null and mark is not null")
     found = packed.join(chosen, ["doc", "mark"])
     different = found.mapInArrow(_different, "anchor long, digest binary, segment binary, places long")
     merged = recurring_spans(different, most).groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("inside"))
