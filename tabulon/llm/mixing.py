@@ -5,7 +5,7 @@ sums meet the target of every source, language and topic. No cell grows beyond 1
 each document with KEPT times its cell's ratio of fitted to counted tokens is possible: the sample is expected to hold KEPT
 of all tokens and to meet all targets at once, as far as the corpus has enough of everything.
 
-A topic is the nearest of TOPICS centres of word-stem vectors, found by k-means on at most SAMPLE documents.
+A topic is the nearest of TOPICS centres of word vectors, found by k-means on at most SAMPLE documents.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.llm.word_features import bounded_sample, stem_places
+from tabulon.llm.word_features import bounded_sample, word_places
 from tabulon.session import cut_lineage
 from tabulon.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def _vectors(texts) -> np.ndarray:
     """A row of length 1 (0 without words) for each text."""
     table = np.zeros((len(texts), 1 << BITS), np.float32)
     for row, text in zip(table, texts):
-        places = stem_places(text.as_py(), BITS)
+        places = word_places(text.as_py(), BITS)
         row[places] = 1 / max(len(places), 1) ** 0.5
     return table
 
@@ -59,7 +59,7 @@ def fit_topics(docs: DataFrame) -> np.ndarray:
 
 def _places(batches):
     for batch in batches:
-        places = [stem_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
+        places = [word_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32()))], names=["places"])
 
 

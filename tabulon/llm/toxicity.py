@@ -1,10 +1,10 @@
 """Toxicity categories predicted by a classifier chain.
 
-Categories are predicted one after another. Each has a linear model over the word stems of a text and the probabilities of
+Categories are predicted one after another. Each has a linear model over the words of a text and the probabilities of
 all earlier categories. Those come from models that haven't seen the row: for training, every fold is predicted by a model
 fitted on the other folds, so that later models learn from predictions as uncertain as those they get in use.
 
-Models are fitted on at most SAMPLE labelled documents, of which only the hashed stems reach the driver; every document is
+Models are fitted on at most SAMPLE labelled documents, of which only the hashed words reach the driver; every document is
 scored over its whole text.
 """
 
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.llm.word_features import bounded_sample, stem_places
+from tabulon.llm.word_features import bounded_sample, word_places
 from tabulon.sources.tables import read_table
 
-SAMPLE, FOLDS, BITS, STEPS, SHRINK = 10_000, 3, 17, 100, 1e-3
+SAMPLE, FOLDS, BITS, STEPS, SHRINK = 10_000, 3, 20, 100, 1e-3
 
 #: The chain, in order. Junk comes first: whether a text is readable tells how to take its words.
 CATEGORIES = ("junk", "toxic")
@@ -34,7 +34,7 @@ def _sigmoid(x):
 class Linear:
     """Logistic regression over the places of a text and a few more numbers.
 
-    Every place counts as much as its log-count ratio between the classes, so that common stems hardly matter and telling
+    Every place counts as much as its log-count ratio between the classes, so that common words hardly matter and telling
     ones in rare languages do. Fitted by accelerated gradient steps, each weight's step as long as its curvature allows.
     """
 
@@ -77,13 +77,13 @@ def fit_chain(rows: list[np.ndarray], folds: np.ndarray, truths: np.ndarray) ->
 
 def _places(batches):
     for batch in batches:
-        places = [stem_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
+        places = [word_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
         yield batch.drop_columns(["text"]).append_column("places", pa.array(places, pa.list_(pa.int64())))
 
 
 def _score(batches, models):
     for batch in batches:
-        rows = [stem_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
+        rows = [word_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
         scores = np.empty((len(rows), 0))
         for model in models:
             scores = np.c_[scores, model.predict(rows, scores)]

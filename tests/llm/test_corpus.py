@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulon.llm import (chat, decontamination, exact_dedup, mixing, repeated_passages, sharding, simhash, token_counts,
-                         token_files, toxicity)
+                         token_files, toxicity, word_features)
 from tabulon.llm.fm_index import FMIndex
 from tabulon.llm.radix_trie import RadixTrie
 
@@ -191,6 +191,17 @@ def test_chat_examples_read_back(spark):
     assert [len(chat.read_turns(e.text)) for e in first] == [2, 4, 5]
 
 
+def test_words_count_whole():
+    places = lambda text: set(word_features.word_places(text.encode(), 40).tolist())
+    assert not places("worthless disguise") & places("worthy worth disgusting")
+    assert not places("приветствие") & places("привет приверженец")
+    assert places("«Слово», WORD!") == places("word слово") and len(places("word слово")) == 2
+    for run, part in (("今天我们去北京天安门看日出", "天安门"), ("ฉันชอบกินข้าวผัด", "ข้าว"), ("わたしはすしがすきです", "すし")):
+        assert len(places(run) & places(part)) >= len(part) - 1  # found in the middle of a run without spaces
+    long = "some words 天安门 " * 100_000
+    assert places(long) == places("some words 天安门") and places("") == places(" .,") == set()
+
+
 def test_toxic_words_are_learned(spark, none):
     # made-up texts: one word in the second half of the rows marks them as toxic
     rng = np.random.default_rng(2)
