@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ TOPICS, SAMPLE, BITS, ROUNDS = 8, 4_000, 11, 10
 
 #: Targets are shares of tokens to this power, scaled to sum to 1: below 1, small groups gain.
 SMOOTHING = 0.7
-#: Values with a smaller share of tokens are weighted together, so at most 1 / LEAST of a column are told apart.
-LEAST = 1 / 200
+#: Weights are fitted until a round moves at most this share of all tokens, or for STEPS rounds.
+NEAR, STEPS = 1e-4, 100
 #: Share of all tokens in the sample.
 KEPT = 0.5
 SEED = 7
@@ -102,46 +102,71 @@ def rake(counts: np.ndarray, targets: list[np.ndarray], most: float = np.inf, st
 
 
 def smoothed_targets(counts: np.ndarray, power: float = SMOOTHING) -> list[np.ndarray]:
-    """Targets for (source, language, topic). Topics are smoothed within each language: most belong to one, and targets
-    that contradict the languages' could not be met."""
+    """Targets for (language, topic). Topics are smoothed within each language: most belong to one, and targets that
+    contradict the languages' could not be met."""
     def smooth(sums):
         raised = sums ** power
         return raised / np.maximum(raised.sum(axis=-1, keepdims=True), 1e-12)
-    languages = smooth(counts.sum(axis=(0, 2)))
-    return [smooth(counts.sum(axis=(1, 2))), languages, languages @ smooth(counts.sum(axis=0))]
+    languages = smooth(counts.sum(axis=1))
+    return [languages, languages @ smooth(counts)]
 
 
-def _pooled(rows: DataFrame, column: str) -> tuple[Column, list]:
-    """The column with rare values and nulls as one null value, and the values that stay: at most 1 / LEAST."""
-    shares = rows.groupBy(column).agg(F.sum("n_tokens").alias("tokens"))
-    total = rows.agg(F.sum("n_tokens")).first()[0] or 0
-    values = sorted(r[0] for r in shares.where((F.col("tokens") >= LEAST * total) & (F.col("tokens") > 0) & F.col(column).isNotNull()).collect())
-    return F.when(F.col(column).isin(values), F.col(column)), values
+def fit_weights(cells: DataFrame, most: float = 1 / KEPT) -> DataFrame:
+    """(source, lang, topic, weight double) for cells (source, lang, topic, tokens), each of which is there once.
+
+    In turn, every source is scaled to its target, and the sums by language and topic to theirs, until a round moves at
+    most NEAR of all tokens. Cells stay in Spark; the driver holds only a number for each language and topic.
+    """
+    spark, of_source = cells.sparkSession, Window.partitionBy("source")
+    by_source = cells.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    total, raised = by_source.agg(F.sum("tokens"), F.sum(F.pow("tokens", F.lit(SMOOTHING)))).first()
+    goal = F.pow(F.sum("tokens").over(of_source), F.lit(SMOOTHING)) * F.lit(float(total or 0) / (raised or 1))
+    state = cells.select("*", goal.alias("goal"), F.when(F.col("tokens") > 0, 1.0).otherwise(0.0).alias("weight"))
+    factors, targets = None, None
+    for _ in range(STEPS):
+        scaled = _scaled(state, factors, most).withColumn("sum", F.sum(F.col("tokens") * F.col("weight")).over(of_source))
+        fitted = F.least(F.col("weight") * F.coalesce(F.try_divide("goal", "sum"), F.lit(0.0)), F.lit(most))
+        state = cut_lineage(spark, scaled.select("source", "lang", "topic", "tokens", "goal", "before", fitted.alias("weight")), "weights")
+        sums = state.groupBy("lang", "topic").agg(
+            F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("weight")).alias("fitted"),
+            F.sum(F.col("tokens") * F.abs(F.col("weight") - F.col("before"))).alias("moved")).collect()
+        langs = {lang: i for i, lang in enumerate(dict.fromkeys(r.lang for r in sums))}
+        at = [langs[r.lang] for r in sums], [r.topic for r in sums]
+        counts, now = np.zeros((2, len(langs), TOPICS))
+        counts[at], now[at] = [r.tokens for r in sums], [r.fitted for r in sums]
+        wanted = rake(now, smoothed_targets(counts)) * counts.sum()
+        ratio = np.divide(wanted, now, out=np.zeros_like(now), where=now > 0)
+        factors = spark.createDataFrame([(r.lang, r.topic, float(ratio[langs[r.lang], r.topic])) for r in sums],
+                                        "_lang string, _topic int, factor double")
+        if sum(r.moved for r in sums) <= NEAR * counts.sum():
+            break
+    return _scaled(state, factors, most).select("source", "lang", "topic", "weight")
+
+
+def _scaled(state: DataFrame, factors: DataFrame | None, most: float) -> DataFrame:
+    """The cells with the factors of their language and topic applied, and the weight ``before`` that."""
+    state = state.withColumn("before", F.col("weight"))
+    if factors is None:
+        return state
+    joined = state.join(F.broadcast(factors), F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("topic") == F.col("_topic")))
+    return joined.withColumn("weight", F.least(F.col("weight") * F.col("factor"), F.lit(most))).drop("_lang", "_topic", "factor")
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
     """(document struct, topic, n_tokens, weight, probability double, selected boolean) for every row of ``docs``.
 
-    Needs doc_id, text, lang and source. Null and rare sources or languages are weighted as one group. Whether a document is
-    drawn depends on its doc_id alone, so repeated ids (and all null ones) are drawn together if their cells agree. Documents
-    without tokens take the weight of their cell, or 0 if the cell has no tokens. An empty table gives no rows.
+    Needs doc_id, text, lang and source. Every source and language has its own target, however rare; null is a value like the
+    others. Whether a document is drawn depends on its doc_id alone, so repeated ids (and all null ones) are drawn together if
+    their cells agree. Documents without tokens take the weight of their cell, or 0 if the cell has no tokens. An empty table
+    gives no rows.
     """
     stored = cut_lineage(docs.sparkSession, add_topics(docs), "topics")
-    rows = stored.select("topic", "n_tokens", F.col("document.source").alias("source"), F.col("document.lang").alias("lang"))
-    (source, sources), (lang, langs) = _pooled(rows, "source"), _pooled(rows, "lang")
-    cells = rows.groupBy(source.alias("source"), lang.alias("lang"), "topic").agg(F.sum("n_tokens").alias("tokens")).collect()
-    counts = np.zeros((len(sources) + 1, len(langs) + 1, TOPICS))  # the last place of an axis is for pooled values
-    place = lambda values, value: values.index(value) if value is not None else len(values)
-    for cell in cells:
-        counts[place(sources, cell.source), place(langs, cell.lang), cell.topic] = cell.tokens
-    fitted = rake(counts, smoothed_targets(counts), 1 / KEPT) * counts.sum()
-    weights = np.divide(fitted, counts, out=np.zeros_like(counts), where=counts > 0)
-    table = [(c.source, c.lang, c.topic, float(weights[place(sources, c.source), place(langs, c.lang), c.topic])) for c in cells]
-    known = docs.sparkSession.createDataFrame(table, "_source string, _lang string, _topic int, weight double")
-    in_cell = stored.withColumn("_s", F.when(F.col("document.source").isin(sources), F.col("document.source"))).withColumn(
-        "_l", F.when(F.col("document.lang").isin(langs), F.col("document.lang")))
-    joined = in_cell.join(F.broadcast(known), F.col("_s").eqNullSafe(F.col("_source")) & F.col("_l").eqNullSafe(F.col("_lang"))
-                          & (F.col("topic") == F.col("_topic")), "left")  # one row per cell
+    cells = stored.groupBy(F.col("document.source").alias("source"), F.col("document.lang").alias("lang"), "topic").agg(
+        F.sum("n_tokens").alias("tokens"))
+    known = fit_weights(cut_lineage(docs.sparkSession, cells, "cells")).withColumnsRenamed(
+        {"source": "_source", "lang": "_lang", "topic": "_topic"})
+    joined = stored.join(known, F.col("document.source").eqNullSafe(F.col("_source")) & F.col("document.lang").eqNullSafe(F.col("_lang"))
+                         & (F.col("topic") == F.col("_topic")), "left")  # one row per cell
     draw = F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(SEED)), 11) * F.lit(2.0 ** -53)
     probability = F.col("weight") * KEPT
     return joined.select("document", "topic", "n_tokens", "weight", probability.alias("probability"), (draw < probability).alias("selected"))

@@ -223,3 +223,18 @@ def test_raking_meets_all_targets(docs, rows, none):
     found = mixing.sample_mixture(docs).collect()
     assert len(found) == len(rows) and all(0 <= r.probability <= 1.000001 for r in found)
     assert mixing.sample_mixture(none).count() == 0
+
+
+def test_every_source_and_language_has_its_own_target(spark):
+    # made-up documents of ten words: one large source, a hundred of four documents and a hundred of a single one
+    sizes = {"large": 250} | {f"four{i}": 4 for i in range(100)} | {f"one{i}": 1 for i in range(100)}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    made = [(i, "ten words " * 5, "en", name, i) for i, name in enumerate(names)]
+    scale = len(names) / sum(size ** mixing.SMOOTHING for size in sizes.values())
+    for column in ("source", "lang"):
+        docs = spark.createDataFrame(made, DOCS)
+        docs = docs if column == "source" else docs.select("doc_id", "text", F.col("source").alias("lang"), F.lit("a").alias("source"))
+        found = mixing.sample_mixture(docs).collect()
+        assert len(found) == len(names)
+        for r in found:
+            assert r.weight == pytest.approx(sizes[r.document[column]] ** (mixing.SMOOTHING - 1) * scale, rel=1e-3)
