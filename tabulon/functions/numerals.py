@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: $ would let a line break follow the numeral.
 # An optionally signed run of digits.
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal numeral with a dot as separator: "16", "8.91", ".5", "5.".
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd, the day prefix of date-time text.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

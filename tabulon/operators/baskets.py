@@ -159,14 +159,14 @@ def rank_rules(rules: DataFrame, n: int = 5) -> DataFrame:
 
 
 def write_basket_file(baskets: DataFrame, folder: str) -> None:
-    """One comma-separated line per basket (items holding a comma are left out); replaces the folder."""
-    line = F.array_join(F.filter("items", lambda x: ~x.contains(",")), ",")
-    baskets.select(line.alias("value")).write.mode("overwrite").text(folder)
+    """One comma-separated line per basket; replaces the folder. Items holding a comma or a line break are left out."""
+    line = F.array_join(F.filter("items", lambda x: ~x.rlike("[,\r\n]")), ",")
+    baskets.select(line.alias("value")).where("value != ''").write.mode("overwrite").text(folder)
 
 
 def read_basket_file(spark, folder: str) -> DataFrame:
-    """Baskets read back: split at ',', trimmed, empty pieces and repeats dropped, sorted."""
+    """Baskets read back: split at ',', trimmed, empty pieces and repeats dropped, sorted. Empty baskets give no row."""
     lines = spark.read.text(folder)
     items = F.array_sort(F.array_distinct(F.filter(F.transform(F.split("value", ","), lambda x: F.trim(x)),
                                                    lambda x: x != "")))
-    return lines.select(items.alias("items"))
+    return lines.select(items.alias("items")).where(F.size("items") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.lookup import word_weight
-from tabulon.functions.numerals import day_prefix, decimal_numeral
+from tabulon.functions.numerals import day_prefix
 
 # Weight of each weather event type word (whole-word match; any other word has no weight).
 TYPE_WEIGHTS = {"Cold": 0, "Fog": 2, "Precipitation": 3, "Rain": 3, "Hail": 4, "Storm": 5, "Snow": 5}
@@ -59,13 +59,6 @@ def enrich_shipments(shipments: DataFrame, severity: DataFrame) -> DataFrame:
     keyed = severity.select(F.col("State").alias("_state"), F.col("FormatDate").alias("_day"), "EventSeverity")
     joined = trimmed.join(keyed, (F.col("OrgState") == F.col("_state")) & (F.col("pickup_day") == F.col("_day")),
                           "left")
-    columns = [c for c in SHIPMENT_COLUMNS if c != "ConRetraso"] + ["pickup_day", "EventSeverity", "ConRetraso"]
+    columns = [c for c in shipments.columns if c != "ConRetraso"] + ["pickup_day", "EventSeverity", "ConRetraso"]
     return joined.select(*columns)
 
-
-def numeric_shipments(shipments: DataFrame) -> DataFrame:
-    """Adds numeric views of text columns: weight and freight class read only when the text is a plain numeral."""
-    return shipments.withColumns({
-        "weight_num": decimal_numeral("Total_Weight"),
-        "class_num": decimal_numeral("MaxFreightClass"),
-    })

@@ -10,15 +10,17 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one input table of a data folder, with a declared schema or its own."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:

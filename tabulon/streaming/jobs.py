@@ -26,7 +26,7 @@ def product_totals_from_stream(spark: SparkSession, docs: DataFrame, output_dir:
     """Product totals kept current over a stream of stored register documents (non-.json files skipped)."""
     items = sales.line_items(sales.json_documents(docs))
     run_keyed_aggregate(items, ["producto"], [F.sum("cantidad").alias("total_quantity"),
-                                               F.sum("subtotal").alias("total_revenue")],
+                                               F.sum(F.col("cantidad") * F.col("precio_unitario")).alias("total_revenue")],
                         output_dir, checkpoint_dir)
     return current_view(spark, output_dir, ["producto"], ["total_quantity", "total_revenue"],
                         lambda df: df.select("producto", F.col("total_quantity").cast("bigint").alias("total_quantity"),

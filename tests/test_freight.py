@@ -25,13 +25,18 @@ def test_unusable_events_have_no_severity(spark):
     assert scored["c"].FormatDate is None and scored["c"].State is None
 
 
-def test_daily_severity_skips_nulls_and_other_states(spark):
-    ev = spark.createDataFrame([("1", "Fog", "Light", "2016-01-06 01:00:00", "CA"),
-                                ("2", None, "Light", "2016-01-06 02:00:00", "CA"),
-                                ("3", "Fog", "Light", "2016-01-06 02:00:00", "NV")], WEATHER)
-    ships = spark.createDataFrame([ship(1, " CA", "2016-01-06")], SHIP)
-    got = ops.daily_state_severity(ops.score_weather_events(ev), ships).collect()
-    assert [(r.State, r.EventSeverity) for r in got] == [("CA", 2.0)]
+def test_daily_severity_of_a_stormy_week(spark):
+    """Two origin states over three days; words in the wrong case or unknown ones weigh nothing."""
+    ev = spark.createDataFrame([
+        ("v1", "Storm", "Severe", "2019-08-12 18:40:00", "VT"), ("v2", "Hail", "Moderate", "2019-08-12 19:05:00", " VT"),
+        ("v3", "hail", "Severe", "2019-08-12 20:00:00", "VT"), ("v4", "Rain", "Heavy", "2019-08-13 00:00:00", "VT"),
+        ("v5", "Cyclone", "Heavy", "2019-08-14 03:00:00", "VT"),
+        ("g1", "Snow", "Light", "2019-08-13 04:30:00", "GU"), ("g2", "Cold", "Severe", "2019-08-14 04:30:00", "GU"),
+        ("p1", "Storm", "Severe", "2019-08-12 11:00:00", "PR"), ("x1", "Storm", "Severe", "n/a", "VT")], WEATHER)
+    ships = spark.createDataFrame([ship(31, "VT ", "2020-01-01"), ship(32, "GU", None), ship(33, None, "2019-08-12")], SHIP)
+    got = {(r.State, str(r.FormatDate)): r.EventSeverity for r in ops.daily_state_severity(ops.score_weather_events(ev), ships).collect()}
+    assert got == {("VT", "2019-08-12"): 29.0, ("VT", "2019-08-13"): 9.0, ("VT", "2019-08-14"): None,
+                   ("GU", "2019-08-13"): 5.0, ("GU", "2019-08-14"): 0.0}
 
 
 def test_shipments_get_the_severity_of_their_state_and_day(spark):

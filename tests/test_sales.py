@@ -29,6 +29,19 @@ def test_coercion_zeroes_both_fields_when_either_is_bad(spark):
     assert {(r.purchase_pos, r.item_pos) for r in rows.values()} == {(0, i) for i in range(6)}
 
 
+def test_a_line_break_is_no_part_of_a_numeral(spark):
+    docs = [(1, "c1", [[("A", "2\n", "1.50"), ("B", "2", "1.50\n"), ("C", "2", "1.50")]])]
+    assert {r.producto: r.cantidad for r in items_of(spark, docs).collect()} == {"A": 0, "B": 0, "C": 2}
+
+
+def test_one_huge_item_costs_only_its_subtotal(spark):
+    docs = [(1, "c1", [[("A", "2000000000", "9999999999999.99"), ("A", "1", "0.01"), ("B", "3", "2.00")]])]
+    items = items_of(spark, docs)
+    assert sorted((r.producto, str(r.subtotal)) for r in items.collect()) == [("A", "0.01"), ("A", "None"), ("B", "6.00")]
+    assert {r.producto: str(r.total_revenue) for r in ops.product_totals(items).collect()} == {
+        "A": "19999999999999980000000.01", "B": "6.00"}
+
+
 def test_null_and_empty_purchases_give_no_rows(spark):
     docs = [(1, "c1", None), (2, "c2", []), (3, "c3", [[]])]
     assert items_of(spark, docs).count() == 0
