@@ -5,7 +5,7 @@ sums meet the target of every source, language and topic. No cell grows beyond 1
 each document with KEPT times its cell's ratio of fitted to counted tokens is possible: the sample is expected to hold KEPT
 of all tokens and to meet all targets at once, as far as the corpus has enough of everything.
 
-A topic is the nearest of TOPICS centres of word vectors, found by k-means on at most SAMPLE documents.
+A topic is the nearest of TOPICS centres of word vectors, found by k-means over all documents.
 """
 
 from __future__ import annotations
@@ -18,67 +18,87 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.llm.word_features import bounded_sample, word_places
+from tabulon.llm.word_features import word_places
 from tabulon.session import cut_lineage
 from tabulon.sources.tables import read_table
 
-TOPICS, SAMPLE, BITS, ROUNDS = 8, 4_000, 11, 10
+TOPICS, BITS, ROUNDS = 8, 11, 10
+#: Documents from which different ones are chosen to start the topics.
+STARTS = 1000
 
 #: Targets are shares of tokens to this power, scaled to sum to 1: below 1, small groups gain.
 SMOOTHING = 0.7
-#: Weights are fitted until a round moves at most this share of all tokens, or for STEPS rounds.
-NEAR, STEPS = 1e-4, 100
+#: Weights are fitted until a round moves at most this share of all tokens.
+NEAR = 1e-4
+#: So many weights at most are sent to every task. Beyond that, only cells with over a thousandth of the documents are.
+CELLS = 50_000
 #: Share of all tokens in the sample.
 KEPT = 0.5
 SEED = 7
 
 
-def _vectors(texts) -> np.ndarray:
-    """A row of length 1 (0 without words) for each text."""
-    table = np.zeros((len(texts), 1 << BITS), np.float32)
-    for row, text in zip(table, texts):
-        places = word_places(text.as_py(), BITS)
-        row[places] = 1 / max(len(places), 1) ** 0.5
-    return table
+def _read(batches):
+    """Each document with a bit for every place that its words are hashed to, and its number of tokens."""
+    for batch in batches:
+        texts = [text.as_py() for text in batch.column("text").cast(pa.binary())]
+        table = np.zeros((len(texts), 1 << BITS), bool)
+        for row, text in zip(table, texts):
+            row[word_places(text, BITS)] = True
+        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(map(bytes, np.packbits(table, axis=1)), pa.binary()),
+                                          pa.array([len(text.split()) for text in texts], pa.int64())], names=["document", "words", "n_tokens"])
 
 
-def fit_topics(docs: DataFrame) -> np.ndarray:
-    """Centres of up to TOPICS groups of texts, from a sample bounded by SAMPLE."""
-    texts = bounded_sample(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", SAMPLE)
-    hashed = texts.mapInArrow(_places, "places array<int>").toArrow().column("places")
-    table = np.zeros((len(hashed), 1 << BITS), np.float32)
-    for row, places in zip(table, hashed):
-        row[places.values.to_numpy()] = 1 / max(len(places), 1) ** 0.5
-    centres = table[np.random.default_rng(SEED).permutation(len(table))[:TOPICS]]
-    for _ in range(ROUNDS if len(table) else 0):
-        nearest = (table @ centres.T).argmax(axis=1)
-        sums = np.stack([table[nearest == k].sum(axis=0) for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centres
+def _tables(words: pa.Array):
+    """The bits as rows of 0 and 1, for up to a thousand documents at a time."""
+    for at in range(0, len(words), 1000):
+        packed = np.frombuffer(b"".join(words.slice(at, 1000).to_pylist()), np.uint8)
+        yield np.unpackbits(packed.reshape(-1, (1 << BITS) // 8), axis=1).astype(np.float32)
 
 
-def _places(batches):
+def _add_up(batches, centres):
+    """Sums of the documents nearest to each centre. They are whole numbers, so that their order changes nothing."""
+    sums = np.zeros(centres.shape)
     for batch in batches:
-        places = [word_places(t.as_py(), BITS) for t in batch.column("text").cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32()))], names=["places"])
+        for table in _tables(batch.column("words")):
+            nearest, scale = (table @ centres.T).argmax(axis=1), np.rint((1 << 20) / np.maximum(table.sum(axis=1), 1) ** 0.5)
+            for k in range(len(centres)):
+                sums[k] += scale[nearest == k] @ table[nearest == k].astype(float)
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(list(sums.astype(np.int64)), pa.list_(pa.int64()))],
+                                     names=["centre", "sums"])
+
+
+def fit_topics(read: DataFrame) -> np.ndarray:
+    """Up to TOPICS centres of all documents, by k-means on their ``words``.
+
+    It starts from documents chosen by the hashes of their words. Only centres reach the driver, a few thousand numbers each.
+    """
+    order = F.xxhash64("words", F.lit(SEED)), "words"
+    first = read.where("n_tokens > 0").select("words").orderBy(*order).limit(STARTS).distinct().orderBy(*order).limit(TOPICS)
+    centres = np.concatenate([*_tables(first.toArrow().column("words").combine_chunks()), np.zeros((0, 1 << BITS), np.float32)])
+    for _ in range(ROUNDS if len(centres) else 0):
+        before = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        parts = read.select("words").mapInArrow(partial(_add_up, centres=before.astype(np.float32)), "centre int, sums array<long>")
+        sums = parts.select("centre", F.posexplode("sums").alias("place", "sum")).where("sum > 0").groupBy("centre", "place").agg(F.sum("sum")).toArrow()
+        centres = np.zeros(centres.shape)
+        centres[sums.column(0).to_numpy(), sums.column(1).to_numpy()] = sums.column(2).to_numpy()
+    return (centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def _topics(batches, centres):
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary())
-        topics = [(_vectors(texts.slice(at, 1000)) @ centres.T).argmax(axis=1) for at in range(0, len(texts), 1000)]
-        tokens = [len(t.as_py().split()) for t in texts]
-        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(np.concatenate([*topics, np.empty(0, int)]), pa.int32()),
-                                          pa.array(tokens, pa.int64())], names=["document", "topic", "n_tokens"])
+        found = [(table @ centres.T).argmax(axis=1) for table in _tables(batch.column("words"))]
+        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(np.concatenate([*found, np.empty(0, int)]), pa.int32()),
+                                          batch.column("n_tokens")], names=["document", "topic", "n_tokens"])
 
 
 def add_topics(docs: DataFrame) -> DataFrame:
     """(document struct, topic int, n_tokens long) for every row; tokens are words between white space, none in null text."""
-    centres = fit_topics(docs)
     rows = docs.select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = T.StructType([rows.schema["document"], T.StructField("topic", T.IntegerType()), T.StructField("n_tokens", T.LongType())])
-    return rows.mapInArrow(partial(_topics, centres=centres), schema) if len(centres) else rows.select(
-        "document", F.lit(0).alias("topic"), F.lit(0).cast("long").alias("n_tokens"))
+    document = rows.schema["document"]
+    read = cut_lineage(docs.sparkSession, rows.mapInArrow(_read, T.StructType([document, *T.StructType.fromDDL("words binary, n_tokens long")])), "words")
+    centres = fit_topics(read)
+    return read.mapInArrow(partial(_topics, centres=centres), T.StructType([document, *T.StructType.fromDDL("topic int, n_tokens long")])) if len(
+        centres) else read.select("document", F.lit(0).alias("topic"), "n_tokens")
 
 
 def rake(counts: np.ndarray, targets: list[np.ndarray], most: float = np.inf, steps: int = 1000, near: float = 1e-9) -> np.ndarray:
@@ -123,7 +143,7 @@ def fit_weights(cells: DataFrame, most: float = 1 / KEPT) -> DataFrame:
     goal = F.pow(F.sum("tokens").over(of_source), F.lit(SMOOTHING)) * F.lit(float(total or 0) / (raised or 1))
     state = cells.select("*", goal.alias("goal"), F.when(F.col("tokens") > 0, 1.0).otherwise(0.0).alias("weight"))
     factors, targets = None, None
-    for _ in range(STEPS):
+    while True:
         scaled = _scaled(state, factors, most).withColumn("sum", F.sum(F.col("tokens") * F.col("weight")).over(of_source))
         fitted = F.least(F.col("weight") * F.coalesce(F.try_divide("goal", "sum"), F.lit(0.0)), F.lit(most))
         state = cut_lineage(spark, scaled.select("source", "lang", "topic", "tokens", "goal", "before", fitted.alias("weight")), "weights")
@@ -152,7 +172,22 @@ def _scaled(state: DataFrame, factors: DataFrame | None, most: float) -> DataFra
     return joined.withColumn("weight", F.least(F.col("weight") * F.col("factor"), F.lit(most))).drop("_lang", "_topic", "factor")
 
 
-def sample_mixture(docs: DataFrame) -> DataFrame:
+def _weighted(stored: DataFrame, weights: DataFrame, cells: DataFrame, most: int) -> DataFrame:
+    """``stored`` with the weight of each document's cell. No large cell is shuffled, as it would land in one task."""
+    known = weights.select(F.struct("source", "lang", "topic").alias("cell"), "weight")
+    rows = stored.withColumn("cell", F.struct("document.source", "document.lang", "topic"))
+    same = rows.cell.eqNullSafe(known.cell)
+    count, total = cells.agg(F.count(F.lit(1)), F.sum("documents")).first()
+    if count <= most:
+        return rows.join(F.broadcast(known), same, "left").drop("cell")
+    large = cells.where(F.col("documents") > total // 1000).select(F.struct("source", "lang", "topic").alias("cell"))  # under 1,000
+    in_large = rows.cell.eqNullSafe(large.cell)
+    few = known.join(F.broadcast(large), known.cell.eqNullSafe(large.cell), "left_semi")
+    return rows.join(F.broadcast(few), rows.cell.eqNullSafe(few.cell)).drop("cell").union(
+        rows.join(F.broadcast(large), in_large, "left_anti").join(known, same, "left").drop("cell"))
+
+
+def sample_mixture(docs: DataFrame, most_cells: int = CELLS) -> DataFrame:
     """(document struct, topic, n_tokens, weight, probability double, selected boolean) for every row of ``docs``.
 
     Needs doc_id, text, lang and source. Every source and language has its own target, however rare; null is a value like the
@@ -161,12 +196,9 @@ def sample_mixture(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     stored = cut_lineage(docs.sparkSession, add_topics(docs), "topics")
-    cells = stored.groupBy(F.col("document.source").alias("source"), F.col("document.lang").alias("lang"), "topic").agg(
-        F.sum("n_tokens").alias("tokens"))
-    known = fit_weights(cut_lineage(docs.sparkSession, cells, "cells")).withColumnsRenamed(
-        {"source": "_source", "lang": "_lang", "topic": "_topic"})
-    joined = stored.join(known, F.col("document.source").eqNullSafe(F.col("_source")) & F.col("document.lang").eqNullSafe(F.col("_lang"))
-                         & (F.col("topic") == F.col("_topic")), "left")  # one row per cell
+    cells = cut_lineage(docs.sparkSession, stored.groupBy(F.col("document.source").alias("source"), F.col("document.lang").alias("lang"), "topic").agg(
+        F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")), "cells")
+    joined = _weighted(stored, fit_weights(cells.drop("documents")), cells, most_cells)
     draw = F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(SEED)), 11) * F.lit(2.0 ** -53)
     probability = F.col("weight") * KEPT
     return joined.select("document", "topic", "n_tokens", "weight", probability.alias("probability"), (draw < probability).alias("selected"))

@@ -225,6 +225,42 @@ def test_raking_meets_all_targets(docs, rows, none):
     assert mixing.sample_mixture(none).count() == 0
 
 
+def test_weights_are_those_of_raking_three_margins(spark):
+    """A made-up table of tokens by source, language and topic, some cells empty."""
+    counts = np.random.default_rng(9).integers(1, 5000, (5, 3, mixing.TOPICS)) * (np.random.default_rng(2).random((5, 3, mixing.TOPICS)) < 0.8)
+    cells = [(f"s{i}", None if j == 2 else f"l{j}", k, int(counts[i, j, k])) for i, j, k in np.argwhere(counts > 0).tolist()]
+    table = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
+    found = {(r.source, r.lang, r.topic): r.weight for r in mixing.fit_weights(table, np.inf).collect()}
+    sources = counts.sum(axis=(1, 2)) ** mixing.SMOOTHING
+    languages, topics = mixing.smoothed_targets(counts.sum(axis=0).astype(float))
+    want = mixing.rake(counts.astype(float), [sources / sources.sum(), languages, topics]) * counts.sum()
+    for source, lang, topic, tokens in cells:
+        at = int(source[1:]), 2 if lang is None else int(lang[1:]), topic
+        assert found[source, lang, topic] * tokens == pytest.approx(want[at], rel=0.02, abs=20)
+
+
+def test_large_cells_are_weighted_apart(spark, docs):
+    several = docs.union(docs.withColumn("source", F.col("doc_id").cast("string")))  # over the bound of cells set here
+    found, plain = (sorted(map(repr, mixing.sample_mixture(several, most).collect())) for most in (3, 1000))
+    assert found == plain
+
+
+def test_topics_are_centred_on_all_documents(spark):
+    """Made-up texts in eight vocabularies. However they are dealt to tasks, each is nearest to the mean of its own topic."""
+    made = [(i, " ".join(f"v{kind}w{(i * 7 + k) % 40}" for k in range(25)), "en", "a", kind) for i in range(4000) for kind in [min(i % 20, 7)]]
+    docs = spark.createDataFrame(made, DOCS)
+    found, again = ({r.document.doc_id: r.topic for r in mixing.add_topics(docs.repartition(n)).collect()} for n in (1, 7))
+    assert found == again and len(set(found.values())) == mixing.TOPICS
+    table = np.zeros((len(made), 1 << mixing.BITS))
+    for row, (_, text, *_) in zip(table, made):
+        row[word_features.word_places(text.encode(), mixing.BITS)] = 1
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    topics = np.array([found[i] for i, *_ in made])
+    means = np.stack([table[topics == k].sum(axis=0) for k in range(mixing.TOPICS)])
+    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    assert ((table @ means.T).argmax(axis=1) == topics).mean() > 0.99
+
+
 def test_every_source_and_language_has_its_own_target(spark):
     # made-up documents of ten words: one large source, a hundred of four documents and a hundred of a single one
     sizes = {"large": 250} | {f"four{i}": 4 for i in range(100)} | {f"one{i}": 1 for i in range(100)}
