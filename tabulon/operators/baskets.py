@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numerals import INTEGER_NUMERAL
+from tabulon.session import cut_lineage
 
 # Daypart labels: hour < 11, 11 <= hour <= 13, hour > 13.
 MORNING, MIDDAY, AFTERNOON = "Manana", "MedioDia", "Tarde"
@@ -92,8 +93,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_items: int = 1
     sets = model.freqItemsets.where(F.size("items") <= max_items)
     sets = sets.withColumn("N", n.scalar())
     sets = sets.where(F.col("freq") * F.lit(support.denominator) >= F.lit(support.numerator) * F.col("N"))
-    return (sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"),
-                        (F.col("freq") / F.col("N")).alias("support"), "N"), n)
+    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count"), (F.col("freq") / F.col("N")).alias("support"), "N")
+    return cut_lineage(baskets.sparkSession, sets, "itemsets"), n  # else each reader would mine them again
 
 
 def rules_from_itemsets(itemsets: DataFrame, min_confidence: float, max_items: int = 10,

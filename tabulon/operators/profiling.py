@@ -5,9 +5,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.ranking import counted_values, grouped_quantiles
+from tabulon.session import broadcast_few, cut_lineage
+
+QUARTILES = [0.25, 0.5, 0.75]
+#: Decimals with room for all values to be put in bins exactly.
+EXACT = "decimal(28,10)"
+
 
 def value_counts(df: DataFrame, column: str, name: str = "value", count_name: str = "count",
                  floor: int | None = None) -> DataFrame:
@@ -71,13 +80,12 @@ def long_values(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per named numeric column (nulls ignored)."""
     long = long_values(df, columns)
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"))
-    return stats.select("column_name", "count", "mean", "std", "min",
-                        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-                        "max")
+    stats = long.groupBy("column_name").agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+                                            F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = grouped_quantiles(counted_values(long, ["column_name"], "v"), ["column_name"], QUARTILES)
+    return stats.join(quartiles, "column_name", "left").select(  # a row for each column on both sides
+        "column_name", "count", "mean", "std", "min", F.get("q", F.lit(0)).alias("p25"), F.get("q", F.lit(1)).alias("p50"),
+        F.get("q", F.lit(2)).alias("p75"), "max")
 
 
 def equal_width_histogram(df: DataFrame, columns: dict[str, Column], bins: int = 10) -> DataFrame:
@@ -104,21 +112,43 @@ def equal_width_histogram(df: DataFrame, columns: dict[str, Column], bins: int =
 
 def box_stats(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """Per group: n, interpolated quartiles, 1.5 IQR whiskers (most extreme values inside the fences) and the
-    count of values outside them. Two passes: quartiles, then the fence aggregates."""
-    vals = df.where(F.col(value).isNotNull())
-    quart = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select(*group_cols, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    fenced = vals.join(quart, group_cols).withColumns({
-        "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-        "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    v = F.col(value)
-    return fenced.groupBy(*group_cols, "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("low_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("high_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"))
+    count of values outside them. All of it is worked out on the distinct values and their counts."""
+    counted = counted_values(df, group_cols, value)
+    quartiles = cut_lineage(df.sparkSession, grouped_quantiles(counted, group_cols, QUARTILES), "quartiles").select(
+        *group_cols, "n", *[F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v, low, high = F.col("v"), F.col("q1") - reach, F.col("q3") + reach
+    return counted.join(broadcast_few(quartiles, quartiles.count()), group_cols).groupBy(*group_cols, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= low, v)).alias("low_whisker"), F.max(F.when(v <= high, v)).alias("high_whisker"),
+        F.coalesce(F.sum(F.when((v < low) | (v > high), F.col("cnt"))), F.lit(0)).alias("outliers"))
+
+
+def data_driven_histogram(df: DataFrame, columns: dict[str, Column], flag: Column, most: int = 50) -> DataFrame:
+    """Bins whose width follows each column's spread, with the rows of each bin and those where ``flag`` holds.
+
+    The width is twice the quartile distance over the cube root of the number of values; without a distance, there are as many
+    bins as the square root of that number. At most ``most`` bins, one if all values are equal. Bins are equally wide from the
+    smallest value to the largest, which belongs to the last one; empty bins are listed. Values are decimals and are placed
+    by exact division, so that rounding moves none across an edge. Columns (column_name, bin, lower, upper, count, flagged).
+    """
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), c.try_cast(EXACT).alias("value")) for n, c in columns.items()])).alias("kv"),
+                     F.coalesce(flag, F.lit(False)).alias("flag")).select("kv.*", "flag")
+    counted = counted_values(long, ["column_name"], "value", flagged=F.count_if("flag"))
+    spread = (F.get("q", F.lit(2)) - F.get("q", F.lit(0))) * 2 / F.cbrt("n")
+    bins = F.when(F.col("low") == F.col("high"), 1).when(spread > 0, F.ceil((F.col("high") - F.col("low")).cast("double") / spread)).otherwise(
+        F.floor(F.sqrt("n")))
+    shape = counted.groupBy("column_name").agg(F.min("v").alias("low"), F.max("v").alias("high")).join(
+        grouped_quantiles(counted, ["column_name"], QUARTILES), "column_name").select(
+        "column_name", "low", "high", F.least(bins, F.lit(most)).cast("int").alias("bins"))
+    shape = F.broadcast(cut_lineage(df.sparkSession, shape, "bins"))  # a row for each column
+    place = F.when(F.col("low") == F.col("high"), 1).otherwise(F.least("bins", F.expr(
+        "cast(cast(v - low as decimal(29,10)) * cast(bins as decimal(3,0)) div cast(high - low as decimal(29,10)) as int) + 1")))
+    filled = counted.join(shape, "column_name").groupBy("column_name", place.alias("bin")).agg(F.sum("cnt").alias("count"), F.sum("flagged").alias("flagged"))
+    low, width = F.col("low").cast("double"), (F.col("high") - F.col("low")).cast("double")
+    listed = shape.select("*", F.explode(F.sequence(F.lit(1), "bins")).alias("bin"))
+    return listed.join(filled, ["column_name", "bin"], "left").select(
+        "column_name", "bin", (low + width * (F.col("bin") - 1) / F.col("bins")).alias("lower"), (low + width * F.col("bin") / F.col("bins")).alias("upper"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("count", "flagged")])
 
 
 def gaussian_kde(df: DataFrame, columns: dict[str, Column], label: Column, grid: int = 100) -> DataFrame:
@@ -141,8 +171,9 @@ def gaussian_kde(df: DataFrame, columns: dict[str, Column], label: Column, grid:
     params = (groups.join(ranges, "column_name")
               .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
               .where((F.col("n") >= 2) & (F.col("h") > 0)))
+    params = cut_lineage(df.sparkSession, params, "densities")
     step = (F.col("hi") - F.col("lo")) / F.lit(grid - 1)
-    contrib = (distinct_vals.join(params, ["column_name", "label"])
+    contrib = (distinct_vals.join(broadcast_few(params, params.count()), ["column_name", "label"])
                .select("column_name", "label", "cnt", "v", "h", "n", "lo", "hi",
                        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_pos"))
                .withColumn("x", F.col("lo") + F.col("grid_pos") * step)
@@ -153,26 +184,36 @@ def gaussian_kde(df: DataFrame, columns: dict[str, Column], label: Column, grid:
                     (F.col("_s") / norm).alias("density")))
 
 
+def _products(batches):
+    """Sums over the rows of a partition where both columns of a pair have a value: rows, x, x*x, y, y*y and x*y."""
+    sums = None
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        known = ~np.isnan(x)
+        x, known = np.where(known, x, 0), known.astype(float)
+        first, square = x.T @ known, (x * x).T @ known
+        found = np.stack([known.T @ known, first, square, first.T, square.T, x.T @ x])
+        sums = found if sums is None else sums + found
+    if sums is not None:
+        i, j = np.indices(sums.shape[1:]).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (i, j, *sums.reshape(6, -1)))), names=["i", "j", "n", "x", "xx", "y", "yy", "xy"])
+
+
 def correlation_matrix(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Pearson correlation for every ordered pair over pairwise-complete rows, in one aggregation pass.
+    """Pearson correlation for every ordered pair of columns over the rows that have both.
 
-    Each row emits one (pair, x, y) entry per unordered column pair where both values are present; a grouped
-    aggregate per pair (partial aggregation keeps one buffer per pair per task) gives centred co-moments.
-    Null when fewer than two complete rows or a zero variance. Columns (col_a, col_b, corr).
+    Tasks add up products batch by batch and send one row per pair. Values are taken from their column's mean, which keeps the
+    sums small. Null when fewer than two complete rows or a variance that is zero but for rounding. Columns (col_a, col_b, corr).
     """
-    names = list(columns)
-    base = df.select(*[e.cast("double").alias(f"_c{i}") for i, e in enumerate(columns.values())])
-    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    entries = F.filter(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_c{i}").alias("x"),
-                                          F.col(f"_c{j}").alias("y")) for i, j in pairs]),
-                       lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-    long = base.select(F.explode(entries).alias("e")).select("e.*")
-    stats = long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))).alias("r"))
-    cells = stats.select("i", "j", F.when(F.col("n") >= 2, F.col("r")).alias("corr"))
-    mirrored = cells.unionByName(cells.where(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
-    spine = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(names) for j, b in enumerate(names)],
-                                            "i int, j int, col_a string, col_b string")
-    return spine.join(mirrored, ["i", "j"], "left").select("col_a", "col_b", "corr")
+    spark, names = df.sparkSession, list(columns)
+    base = df.select(*[e.cast("double").alias(f"c{i}") for i, e in enumerate(columns.values())])
+    means = base.agg(*[F.avg(c).alias(c) for c in base.columns]).first()
+    centred = base.select(*[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in base.columns])
+    sums = centred.mapInArrow(_products, "i long, j long, n double, x double, xx double, y double, yy double, xy double").groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "xx", "y", "yy", "xy")])
+    total = {c: F.col(c * 2) - F.try_divide(F.col(c) * F.col(c), F.col("n")) for c in "xy"}
+    varies = (total["x"] > 1e-12 * F.col("xx")) & (total["y"] > 1e-12 * F.col("yy"))
+    corr = F.try_divide(F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n")), F.sqrt(total["x"]) * F.sqrt(total["y"]))
+    found = sums.select("i", "j", F.when((F.col("n") >= 2) & varies, corr).alias("corr"))
+    spine = spark.createDataFrame([(i, j, a, b) for i, a in enumerate(names) for j, b in enumerate(names)], "i long, j long, col_a string, col_b string")
+    return spine.join(found, ["i", "j"], "left").select("col_a", "col_b", "corr")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import broadcast_few, cut_lineage
+
 
 def cumulative_counts(df: DataFrame, value_col: str, partitions: int | None = None) -> DataFrame:
     """(v, cnt, cum, n): distinct non-null values with their count, the running count up to and including each
@@ -57,6 +59,44 @@ def nearest_rank_percentiles(df: DataFrame, value_col: str, percents=range(1, 10
             .select("p", F.coalesce(F.col("v"), F.lit(empty_value).cast(df.schema[value_col].dataType)).alias("value")))
 
 
+def counted_values(df: DataFrame, keys: list[str], value: Column | str, **sums: Column) -> DataFrame:
+    """(keys, v, cnt): the distinct non-null values of each group with their numbers of rows, stored for several readers.
+
+    Further sums over the rows of a value can be named. Rows are summed before they are shuffled, and by value, so that a
+    large group is spread over all tasks.
+    """
+    rows = df.withColumn("v", F.col(value) if isinstance(value, str) else value).where(F.col("v").isNotNull())
+    return cut_lineage(df.sparkSession, rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt"), *[c.alias(n) for n, c in sums.items()]), "values")
+
+
+def grouped_quantiles(counted: DataFrame, keys: list[str], probabilities: list[float]) -> DataFrame:
+    """(keys, n, q array<double>): exact quantiles of each group's values, linearly interpolated; null keys are left out.
+
+    ``counted`` holds (keys, v, cnt). No task sees a whole group: approximate quantiles cut it into buckets, and running counts
+    within the buckets find the values at the wanted ranks.
+    """
+    spark = counted.sparkSession
+    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    groups = cut_lineage(spark, counted.groupBy(*keys).agg(
+        F.sum("cnt").alias("n"), F.percentile_approx("v", [i / parts for i in range(1, parts)], 10000).alias("cuts")), "groups")
+    buckets = groups.count() * parts  # at most
+    dealt = counted.join(broadcast_few(groups, buckets), keys).withColumn("bucket", F.size(F.filter("cuts", lambda cut: cut < F.col("v"))))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(*keys, "bucket").agg(F.sum("cnt").alias("size")).select(
+        *keys, "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*keys, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.withColumn("end", F.sum("cnt").over(within)).join(broadcast_few(offsets, buckets), [*keys, "bucket"]).withColumn(
+        "end", F.col("end") + F.col("offset"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("cnt")), F.col("v").cast("double")))
+
+    places = [p * (F.col("n") - 1) for p in probabilities]
+    found = ranked.groupBy(*keys, "n").agg(*[at(f(place)).alias(f"{f.__name__}{i}") for i, place in enumerate(places) for f in (F.floor, F.ceil)])
+    return found.select(*keys, "n", F.array(*[
+        F.col(f"floor{i}") + (place - F.floor(place)) * (F.col(f"ceil{i}") - F.col(f"floor{i}")) for i, place in enumerate(places)]).alias("q"))
+
+
 def first_row(df: DataFrame, *order: Column) -> DataFrame:
     """The first row under an ordering (a distributed top-1: TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(1)

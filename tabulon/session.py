@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,3 +76,8 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 def mark_finished(spark: SparkSession, path: str) -> None:
     """State that all outputs in ``path`` are written; a job that was cut short leaves no such mark."""
     spark.range(1).write.mode("overwrite").parquet(path + "/finished")
+
+
+def broadcast_few(df, rows: int, most: int = 100_000):
+    """``df``, sent whole to every task in a join if its known number of ``rows`` is small enough."""
+    return F.broadcast(df) if rows <= most else df

@@ -73,3 +73,75 @@ def test_dense_daily_fills_missing_days(spark):
     got = sorted((r.k, str(r.d), r.q) for r in series.dense_daily(df, ["k"], "d", "q").collect())
     assert got == [("a", "2020-01-01", 3), ("a", "2020-01-02", 0), ("a", "2020-01-03", 0), ("a", "2020-01-04", 1),
                    ("b", "2020-02-01", 2)]
+
+
+def test_grouped_quantiles_match_numpy(spark):
+    from tabulon.operators.ranking import counted_values, grouped_quantiles
+    rng = np.random.default_rng(5)
+    values = {"a": rng.normal(0, 9, 3000).round(1).tolist(), "b": [7.0], "c": [1.0, 2.0], "d": [3.0] * 500 + [4.0], "e": list(map(float, range(100)))}
+    rows = [(g, v) for g, vs in values.items() for v in [*vs, None]] + [("f", None), (None, 1.0)]
+    counted = counted_values(spark.createDataFrame(rows, "g string, v double"), ["g"], "v")
+    wanted = [0.0, 0.1, 0.25, 0.5, 0.975, 1.0]
+    found = {r.g: r for r in grouped_quantiles(counted, ["g"], wanted).collect()}
+    assert set(found) == set(values)
+    for g, vs in values.items():
+        assert found[g].n == len(vs) and np.allclose(found[g].q, np.quantile(vs, wanted))
+
+
+def test_no_plan_gathers_or_shuffles_raw_rows(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for made in (profiling.box_stats(df, ["g"], "v"), profiling.describe_numeric(df, {"v": F.col("v")})):
+            plan = made._jdf.queryExecution().executedPlan().toString()
+            assert " percentile(" not in plan and "Range (" not in plan.split("Exchange hashpartitioning")[-1].split("HashAggregate")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def bins_of(values, most=50):
+    """Bins by exact fractions, for (value, delayed) pairs."""
+    from fractions import Fraction
+    xs = sorted(Fraction(v) for v, _ in values)
+    if not xs:
+        return []
+    q1, q3 = np.quantile([float(x) for x in xs], [0.25, 0.75])
+    h = 2 * (q3 - q1) / len(xs) ** (1 / 3)
+    k = 1 if xs[0] == xs[-1] else min(most, math.ceil(float(xs[-1] - xs[0]) / h) if h > 0 else math.isqrt(len(xs)))
+    out = [[0, 0] for _ in range(k)]
+    for v, late in values:
+        at = 0 if xs[0] == xs[-1] else min(k - 1, (Fraction(v) - xs[0]) * k // (xs[-1] - xs[0]))
+        out[at][0] += 1
+        out[at][1] += late
+    return [(i + 1, float(xs[0] + (xs[-1] - xs[0]) * i / k), float(xs[0] + (xs[-1] - xs[0]) * (i + 1) / k), *c) for i, c in enumerate(out)]
+
+
+def test_bins_follow_the_data(spark):
+    from decimal import Decimal
+    rng = np.random.default_rng(6)
+    columns = {"spread": [str(v) for v in rng.normal(50, 20, 700).round(2)], "edges": [str(Decimal(i % 21) / 10) for i in range(700)],
+               "flat": ["5"] * 699 + ["9"], "one": ["2.5"] * 700, "none": [None] * 700}
+    late = (rng.random(700) < 0.3).astype(int).tolist()
+    df = spark.createDataFrame([(*row, flag) for *row, flag in zip(*columns.values(), late)], ", ".join(f"{c} string" for c in columns) + ", late int")
+    found = {}
+    for r in profiling.data_driven_histogram(df, {c: F.col(c) for c in columns}, F.col("late") == 1).orderBy("bin").collect():
+        found.setdefault(r.column_name, []).append(tuple(r)[1:])
+    assert set(found) == {"spread", "edges", "flat", "one"}
+    for name, rows in found.items():
+        want = bins_of(list(zip(columns[name], late)))
+        assert [(r[0], *r[3:]) for r in rows] == [(w[0], *w[3:]) for w in want]
+        assert np.allclose([r[1:3] for r in rows], [w[1:3] for w in want])
+
+
+def test_distributions_of_shipments(spark):
+    from conftest import ODD
+    from tabulon.plans import freight
+    rows = freight.enriched_shipments(spark, ODD).collect()
+    found = {}
+    for r in freight.freight_distribution_bins(spark, ODD).orderBy("bin").collect():
+        found.setdefault(r.column_name, []).append((r.bin, r["count"], r.delayed))
+    for name, below in freight.PLAUSIBLE.items():
+        import re
+        values = [(str(r[name]), int(r.ConRetraso == 1)) for r in rows if r[name] is not None and re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", str(r[name]))]
+        values = [(v, late) for v, late in values if below is None or float(v) < below]
+        assert found[name] == [(b, n, late) for b, _, _, n, late in bins_of(values)]
