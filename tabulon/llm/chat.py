@@ -89,7 +89,7 @@ def expand_replies(turns: DataFrame) -> DataFrame:
     ``text`` holds the whole context and the reply; only its characters from loss_start up to loss_end are trained on.
     ``complete`` marks a conversation's last example, which holds all its turns: if the conversation doesn't end with a reply,
     that is one more example without anything to train on. Turns go by number (nulls first), then role and text; null roles and
-    texts count as empty, and rows without a conv_id make up one conversation. A conversation must fit one example; its turns
+    texts count as empty, and rows without a conv_id make up one conversation. Without turns there are no examples. A conversation must fit one example; its turns
     are streamed, never gathered in one row before that.
     """
     rows = turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

@@ -5,8 +5,8 @@ about SHARD_WORDS words each, searches all windows backwards at once, locates th
 spans. An index leaves out stretches in which no window fits: words that no test item has end a stretch, and stretches
 shorter than the shortest window can't hold one. The corpus isn't shuffled.
 
-Test items are sent to the tasks in blocks of at most BLOCK_BYTES of text; each further block is another pass over
-the documents that adds to the spans found so far.
+Test items are sent to the tasks in blocks of at most BLOCK_BYTES of text. The spans found are stored before the next block
+is built and searched for in another pass, so that neither the driver nor a task holds more than one block's windows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.fm_index import FMIndex
+from tabulon.session import cut_lineage
 from tabulon.sources.tables import read_table
 
 WINDOW, SHARD_WORDS, BLOCK_BYTES = 13, 1 << 20, 32 << 20
@@ -127,14 +128,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. Spans count words from 0, the end not
     included. ``items`` lists the items that have an occurring window, as sorted strings; one without an id is "". An item
-    with fewer words than a window is one window. Null texts have no words. Without test items nothing is found.
+    with fewer words than a window is one window. Null texts have no words. Without test items nothing is found. Every row is
+    judged alone, so repeated rows and ids stay; test items that share an id are counted as one. Without documents there are no
+    rows.
     """
     none = F.lit(None)
     found = docs.select(F.struct("*").alias("document"), F.coalesce(text, F.lit("")).alias("text"), none.cast("long").alias("n_words"),
                         none.cast("array<struct<start: long, end: long>>").alias("spans"), none.cast("array<string>").alias("items"))
-    blocks = [Phrases(block, window) for block in _blocks(benchmark, item, item_text, block_bytes)]
-    for number, phrases in enumerate(blocks, 1):
-        found = found.mapInArrow(partial(_search, phrases=phrases, last=number == len(blocks)), found.schema)
+    blocks = _blocks(benchmark, item, item_text, block_bytes)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
+        found = found.mapInArrow(partial(_search, phrases=Phrases(block, window), last=following is None), found.schema)
+        if following is not None:
+            found = cut_lineage(docs.sparkSession, found, "benchmark-spans")
+        block = following
     return found.drop("text")
 
 

@@ -10,8 +10,9 @@ by anchor hash. A shard receives each different segment once, however many docum
 3. streams the segments through it to locate every occurrence.
 
 Documents then get the places back by the digest of their segments. So each text is only searched for passages that share an
-anchor with it, and the work grows with the corpus, not with its square. An anchor with more different segments than fit one
-task (a set phrase in ever new surroundings) is split up: its windows are counted one by one, each dealt by its own digest.
+anchor with it, and the work grows with the corpus, not with its square. Anchors with more text around them than fits one
+task (a set phrase in ever new surroundings) are told apart before anything is dealt: their windows are counted one by one,
+each dealt by its own digest.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.session import cut_lineage
+from tabulon.session import broadcast_few, cut_lineage
 from tabulon.sources.tables import read_table
 
 WINDOW, ANCHOR = 35, 8
@@ -165,43 +166,33 @@ def locate(passages: set[bytes], segments: list[bytes]):
             yield number, before, before + words
 
 
-_SPANS = pa.schema([("digest", pa.binary()), ("start", pa.int64()), ("end", pa.int64()), ("segment", pa.binary()), ("places", pa.int64())])
+_SPANS = pa.schema([("digest", pa.binary()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def _table(rows, schema):
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
 
 
-def _search(batches, most):
-    """Spans of recurring words in each different segment; rows come sorted by anchor and digest.
-
-    Segments of an anchor that has over ``most`` characters of them come back whole, to be split up.
-    """
+def _search(batches):
+    """Spans of recurring words in each different segment; rows come sorted by anchor and digest."""
     def rows():
         for batch in batches:
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def found(passages, block):
-        return _table([(block[n][0], start, end, None, None) for n, start, end in locate(passages, [s for _, s in block])], _SPANS)
+        return _table([(block[n][0], start, end) for n, start, end in locate(passages, [s for _, s in block])], _SPANS)
 
     passages, block, size = set(), [], 0
     for _, group in groupby(rows(), key=lambda row: row[0]):
-        held, chars, large = [], 0, False
+        held = []
         for _, digest, text, count in group:
             if held and held[-1][0] == digest:
                 held[-1] = digest, text, held[-1][2] + count
-                continue
-            held.append((digest, text, count))
-            chars += len(text)
-            if chars > most:
-                yield _table([(digest, None, None, text, count) for digest, text, count in held], _SPANS)
-                held, chars, large = [], 0, True
-        if large:
-            yield _table([(digest, None, None, text, count) for digest, text, count in held], _SPANS)
-            continue
+            else:
+                held.append((digest, text, count))
         passages |= confirm_passages([(text, count) for _, text, count in held])
         block += [(digest, text) for digest, text, _ in held]
-        size += chars
+        size += sum(len(text) for _, text, _ in held)
         if size >= BLOCK_CHARS:
             yield found(passages, block)
             passages, block, size = set(), [], 0
@@ -222,16 +213,33 @@ def recurring_spans(different: DataFrame, most: int = GROUP_CHARS) -> DataFrame:
 
     A segment may come in several rows, each with a part of its places.
     """
-    found = cut_lineage(different.sparkSession, different.repartition("anchor").sortWithinPartitions("anchor", "digest").mapInArrow(
-        partial(_search, most=most), "digest binary, start long, end long, segment binary, places long"), "recurring-spans")
-    spans, large = found.where("segment is null").select("digest", "start", "end"), found.where("segment is not null")
-    if not large.isEmpty():
-        windows = large.mapInArrow(_windows, "window binary, digest binary, start long, places long")
+    different = cut_lineage(different.sparkSession, different, "segments")
+    chars = different.groupBy("anchor").agg(F.sum(F.length("segment")).alias("chars"))
+    large = cut_lineage(different.sparkSession, chars.where(F.col("chars") > most).select("anchor"), "large-anchors")
+    count = large.count()
+    small = different.join(broadcast_few(large, count), "anchor", "left_anti") if count else different
+    spans = small.repartition("anchor").sortWithinPartitions("anchor", "digest").mapInArrow(_search, "digest binary, start long, end long")
+    if count:
+        windows = different.join(broadcast_few(large, count), "anchor", "left_semi").mapInArrow(
+            _windows, "window binary, digest binary, start long, places long")
         again = windows.groupBy("window").agg(F.sum("places").alias("all")).where("all > 1").select("window")
         spans = spans.union(windows.join(again, "window").select("digest", "start", (F.col("start") + WINDOW).alias("end")))
     return spans
 
 
+def _recurring(anchors: DataFrame) -> DataFrame:
+    """The rows of ``anchors`` whose anchor is there more than once.
+
+    Under a thousand anchors can each have over a thousandth of the rows. They are sent to every task, as the rows of
+    one of them would else meet in a single task.
+    """
+    places = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    places = cut_lineage(anchors.sparkSession, places, "anchor-places")
+    frequent = F.broadcast(places.where(F.col("places") > anchors.count() // 1000).select("anchor"))
+    return anchors.join(frequent, "anchor", "left_semi").union(
+        anchors.join(frequent, "anchor", "left_anti").join(places.select("anchor"), "anchor", "left_semi"))
+
+
 def _remove(batches):
     for batch in batches:
         made = []
@@ -260,8 +268,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.withColumn("mark", F.xxhash64("doc", "text")).withColumn("doc", F.coalesce("doc", F.lit(-1 << 63)))
     anchors = cut_lineage(spark, rows.mapInArrow(_anchors, "doc long, mark long, anchor long, first long"), "anchors")
-    again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
-    chosen = cut_lineage(spark, anchors.join(again, "anchor").groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
+    chosen = cut_lineage(spark, _recurring(anchors).groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
                          "recurring-anchors")
     # The filter drops nothing. Inner joins add it by themselves; with it here, both joins share one exchange of the texts.
     packed = rows.mapInArrow(_pack, "doc long, mark long, packed binary").where("doc is not null and mark is not null")

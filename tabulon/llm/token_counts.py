@@ -75,7 +75,7 @@ def count_tokens(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
     """(key, n_bytes long, n_tokens long): one row per row of ``docs``, null text counting as empty (no tokens).
 
     Nothing is added to a text or cut from it; strings of control tokens inside it are ordinary text. Null and repeated
-    keys are kept as they are.
+    keys are kept as they are. An empty table gives no rows.
     """
     rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.select(rows[0], F.octet_length("text").cast("long").alias("n_bytes"), "text")

@@ -87,6 +87,7 @@ def _score(batches, models):
         scores = np.empty((len(rows), 0))
         for model in models:
             scores = np.c_[scores, model.predict(rows, scores)]
+        scores[[not len(places) for places in rows]] = 0
         made = [pa.array(c) for c in scores.T] or [pa.nulls(len(rows), pa.float64())] * len(CATEGORIES)
         yield pa.RecordBatch.from_arrays([batch.column("document"), *made], names=["document", *(f"p_{c}" for c in CATEGORIES)])
 
@@ -108,7 +109,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> lis
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = 0.3) -> DataFrame:
     """(document struct, p_junk, p_toxic double, rejected boolean): every row of ``docs`` with its scores.
 
-    Null text has no words. A text is rejected if its toxic probability exceeds the threshold. Without usable labels all
+    Texts without words, such as null, score 0. Repeated rows and ids are scored each. A text is rejected if its toxic probability exceeds the threshold. Without usable labels all
     scores are null and nothing is rejected.
     """
     models = train_chain(docs.select("doc_id", "text"), labels, sample)
