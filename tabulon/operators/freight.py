@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.lookup import word_weight
@@ -19,6 +19,11 @@ SHIPMENT_COLUMNS = ["load_id", "OrgState", "DestState", "ShipmentDirection", "Se
                     "PickupDate", "ConRetraso"]
 
 
+def event_score(type_weights: dict = TYPE_WEIGHTS, severity_weights: dict = SEVERITY_WEIGHTS) -> Column:
+    """Type weight times severity weight of a weather event; null if either word is unknown."""
+    return word_weight("Type", type_weights) * word_weight("Severity", severity_weights)
+
+
 def score_weather_events(events: DataFrame, type_weights: dict = TYPE_WEIGHTS,
                          severity_weights: dict = SEVERITY_WEIGHTS) -> DataFrame:
     """EventSeverity = type weight * severity weight (null if either is unknown), trimmed State, start day."""
@@ -26,7 +31,7 @@ def score_weather_events(events: DataFrame, type_weights: dict = TYPE_WEIGHTS,
         "EventId",
         F.trim("State").alias("State"),
         day_prefix("StartTime").alias("FormatDate"),
-        (word_weight("Type", type_weights) * word_weight("Severity", severity_weights)).alias("EventSeverity"),
+        event_score(type_weights, severity_weights).alias("EventSeverity"),
     )
 
 

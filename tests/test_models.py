@@ -99,6 +99,19 @@ def test_delay_forest_is_judged_on_rows_it_never_saw(spark):
     assert same_rows(again.select("load_id", "prediction").collect(), stored.select("load_id", "prediction").collect())
     # both reports read the run above: another search over the whole grid would take minutes
     assert sum(r["count"] for r in delay.delay_confusion_matrix(spark, SMALL).collect()) == stored.count()
+    # pending shipments are scored by the same model, and held-out ones get the predictions stored above
+    scored = delay.delay_probability(spark, SMALL, delay._forest_features(spark, SMALL)).select("load_id", "probability").distinct()
+    known = {r.load_id: r.probability[1] for r in stored.collect()}
+    assert {r.load_id: r.probability for r in scored.collect() if r.load_id in known} == pytest.approx(known)
+    pending = delay.delay_alert_scoring(spark, SMALL).collect()
+    waiting = read_table(spark, SMALL, "shipments").where("ConRetraso is null").select("load_id").distinct().count()
+    assert len(pending) == len({r.load_id for r in pending}) == waiting
+    assert all(r.alert == (None if r.probability is None else r.probability > 0.5) for r in pending)
+    for r in delay.delay_alert_thresholds(spark, SMALL).collect():
+        alerts = {i for i, p in known.items() if 100 * p > r.threshold_pct}
+        late = {x.load_id for x in stored.where("label = 1").collect()}
+        assert (r.alerts, r.true_alerts, r.missed) == tuple(stored.where(F.col("load_id").isin(list(ids))).count() for ids in (
+            alerts, alerts & late, late - alerts))
     importances = delay.delay_feature_importance(spark, SMALL).collect()
     assert len(importances) == 17 and abs(sum(r.importance for r in importances) - 1) < 1e-9
 
