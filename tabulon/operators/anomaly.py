@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import cut_lineage
+
 EULER = 0.5772156649015329
 
 
@@ -74,15 +76,13 @@ def _path_lengths(x: np.ndarray, tree: list[tuple]) -> np.ndarray:
     return depth + leaf_adj[node]
 
 
-def isolation_scores(df: DataFrame, key: str, features: list[str], trees: int = 100, sample_size: int = 256,
-                     seed: int = 11) -> DataFrame:
-    """Anomaly score in (0, 1] for every row of ``df`` (one row per key expected).
+def grow_forest(df: DataFrame, key: str, features: list[str], trees: int = 100, sample_size: int = 256, seed: int = 11) -> DataFrame:
+    """(tree, node, feature, threshold, left, right, size): a forest grown on ``df`` (one row per key expected), stored as a table.
 
     Work is linear in rows: every row is offered to every tree by a hash of its own, so that a tree accepts about
     2m rows and keeps its ``sample_size`` lowest hashes (a bounded group). Only accepted pairs of row and tree are
-    ever made. Scoring streams Arrow batches against the broadcast forest.
+    ever made.
     """
-    spark = df.sparkSession
     x = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     n = x.count()
     m = int(min(sample_size, max(n, 1)))
@@ -106,14 +106,19 @@ def isolation_scores(df: DataFrame, key: str, features: list[str], trees: int =
                              "right": [nd[3] for nd in nodes], "size": [nd[4] for nd in nodes]})
 
     schema = "tree int, node int, feature int, threshold double, left int, right int, size int"
-    forest_rows = sample.groupBy("tree").applyInPandas(grow, schema).collect()  # trees x nodes, model-sized
-    forest: dict[int, list] = {}
-    for r in forest_rows:
-        forest.setdefault(r["tree"], []).append((r["node"], r["feature"], r["threshold"], r["left"], r["right"],
-                                                 r["size"]))
-    ordered = [[tuple(v[1:]) for v in sorted(nodes)] for _, nodes in sorted(forest.items())]
-    bc = spark.sparkContext.broadcast(ordered)
-    cm = average_path(m)
+    return cut_lineage(df.sparkSession, sample.groupBy("tree").applyInPandas(grow, schema), "isolation-forest")
+
+
+def score_forest(df: DataFrame, key: str, features: list[str], forest: DataFrame) -> DataFrame:
+    """(key, score): the anomaly score in (0, 1] of every row of ``df`` under a forest, whatever rows that was grown on.
+
+    The forest is sent to all tasks, at most a few hundred nodes for each tree, and rows stream past it in batches.
+    """
+    trees: dict[int, list] = {}
+    for row in forest.orderBy("tree", "node").collect():
+        trees.setdefault(row["tree"], []).append(tuple(row)[2:])
+    bc = df.sparkSession.sparkContext.broadcast(list(trees.values()))
+    cm = average_path(max((nodes[0][4] for nodes in trees.values()), default=1))  # a root holds the tree's whole sample
 
     def score(batches):
         trees_local = bc.value
@@ -126,4 +131,11 @@ def isolation_scores(df: DataFrame, key: str, features: list[str], trees: int =
             s = np.power(2.0, -mean / cm) if cm > 0 else np.ones(xs.shape[0])
             yield pd.DataFrame({key: pdf[key].to_numpy(), "score": s})
 
+    x = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     return x.mapInPandas(score, f"{key} bigint, score double")
+
+
+def isolation_scores(df: DataFrame, key: str, features: list[str], trees: int = 100, sample_size: int = 256,
+                     seed: int = 11) -> DataFrame:
+    """Anomaly score in (0, 1] for every row of ``df``, under a forest grown on the same rows."""
+    return score_forest(df, key, features, grow_forest(df, key, features, trees, sample_size, seed))

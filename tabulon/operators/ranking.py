@@ -7,6 +7,7 @@ with integer arithmetic (no floating-point rank error, no join against a rank ta
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,3 +112,35 @@ def first_value_or(df: DataFrame, value: Column | str, *order: Column, default:
     value = F.col(value) if isinstance(value, str) else value
     return top.agg(F.count(F.lit(1)).alias("_rows"), F.first(value.cast("string")).alias("_v")).select(
         F.when(F.col("_rows") == 0, F.lit(default)).otherwise(F.col("_v")).alias("value"))
+
+
+def ranking_quality(scores: DataFrame, key: str, label: str, score: str, share: int = 100) -> tuple[int, int, float | None, float | None]:
+    """(rows, positives, area under the ROC curve, share of the positives in the first ``share``-th part) of a stored table.
+
+    Higher scores come first, equal ones by the unique key; in the area they count half. The area is null unless both classes
+    occur. Running counts over distinct values find where the first part ends, so that no task sorts all rows.
+    """
+    positive = F.col(label) == 1
+    rows, positives = scores.agg(F.count(F.lit(1)), F.count_if(positive)).first()
+    if not positives:
+        return rows, positives, None, None
+    ranked = scores.select(F.col(key).alias("key"), (-F.col(score)).alias("v"), positive.alias("hit"))
+
+    def first(part: DataFrame, value: str, wanted: int) -> tuple:
+        """(values that are wholly among the first ``wanted`` rows end here, rows up to there)."""
+        found = cumulative_counts(part, value).where(F.col("cum") <= wanted).agg(F.max("v"), F.max("cum")).first()
+        return found[0], found[1] or 0
+
+    wanted = -(-rows // share)
+    last, taken = first(ranked, "v", wanted)
+    inside = F.lit(False) if last is None else F.col("v") <= last
+    hits = ranked.where(inside).where("hit").count()
+    if taken < wanted:  # the next score is shared by more rows than there is room for
+        rest = ranked.where(~inside)
+        tied = rest.where(F.col("v") == rest.agg(F.min("v")).first()[0])
+        hits += tied.where((F.col("key") <= first(tied, "key", wanted - taken)[0]) & F.col("hit")).count()
+    area = None
+    if positives < rows:
+        area = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0).evaluate(
+            scores.withColumn(label, F.col(label).cast("double")))
+    return rows, positives, area, hits / positives

@@ -99,6 +99,13 @@ def rules_for_antecedent(spark: SparkSession, data_dir: str) -> DataFrame:
         "antecedent", "consequent", "support", "confidence", "lift")
 
 
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to recommend for every ticket, by the association rules; dayparts are no products."""
+    baskets = cut_lineage(spark, cafeteria_baskets(spark, data_dir), "cafeteria_baskets")
+    rules = _rules(baskets, RULE_CONFIDENCE).where(~F.col("consequent").isin(ops.MORNING, ops.MIDDAY, ops.AFTERNOON))
+    return ops.recommend(baskets, rules, TICKET)
+
+
 def basket_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write baskets as comma-separated lines, then read them back as baskets."""
     folder = work_path(spark, "files", "baskets")

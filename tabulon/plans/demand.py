@@ -3,6 +3,9 @@ sums, period means, seasonal profiles, Box-Cox, moving-average forecast and stat
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +118,31 @@ def pickup_seasonal_band(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("mean") + half).alias("upper"))
 
 
+def bootstrap_band(daily: DataFrame, keys: list[str], value: str, day: str, resamples: int = 2000) -> DataFrame:
+    """(keys, days, mean_daily, lower, upper): each group's mean with the 2.5% and 97.5% points of means over resampled days.
+
+    A group holds one value for each day, so it is bounded by the calendar. Its resamples are drawn in order of the days, with a
+    seed from its keys: a rerun and another order of the rows give the same band.
+    """
+    def band(group):
+        group = group.sort_values(day)
+        values = group[value].to_numpy(float)
+        draw = np.random.default_rng(crc32(repr([str(group[k].iloc[0]) for k in keys]).encode()))
+        means = np.array([values[draw.integers(0, len(values), len(values))].mean() for _ in range(resamples)])
+        lower, upper = np.clip(np.quantile(means, [0.025, 0.975]), values.min(), values.max())
+        return group[keys].head(1).assign(days=len(values), mean_daily=values.mean(), lower=lower, upper=upper)
+
+    kinds = ", ".join(f"{k} {daily.schema[k].dataType.simpleString()}" for k in keys)
+    return daily.select(*keys, day, F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(
+        band, f"{kinds}, days long, mean_daily double, lower double, upper double")
+
+
+def pickup_bootstrap_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean observed daily demand per series and month of year, with a band that assumes no normal distribution."""
+    daily = daily_totals(requests(spark, data_dir)).where(F.col("quantity").isNotNull())
+    return bootstrap_band(daily.withColumn("month", F.month("day")), ["carrier", "month"], "quantity", "day")
+
+
 def pickup_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, day, weekday (0 = Monday) and weekend flag of every request."""
     req = requests(spark, data_dir)

@@ -6,15 +6,18 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import epoch_day
 from tabulon.operators import freight, sales
-from tabulon.plans import demand
+from tabulon.plans import demand, fraud, speech
 from tabulon.session import work_path
 from tabulon.sources.tables import read_table, table_path
 from tabulon.streaming.incremental import current_view, file_stream, run_keyed_aggregate
+from tabulon.streaming.logs import append_once
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -72,6 +75,20 @@ def prices_from_stream(spark: SparkSession, ticks: DataFrame, output_dir: str, c
                                              "ticks"))
 
 
+def transcripts_from_stream(replies: DataFrame, log_dir: str, checkpoint_dir: str) -> DataFrame:
+    """(response_id, clip_path, seq, text): the log of recognised segments, carried on with the speech replies that arrived since."""
+    heard = replies.where("service = 'speech'").select("response_id", "clip_path", "seq", speech.recognised_text().alias("text"))
+    return append_once(heard.where("text != ''"), "response_id", log_dir, checkpoint_dir)
+
+
+def fraud_alerts_from_stream(payments: DataFrame, model: PipelineModel, log_dir: str, checkpoint_dir: str) -> DataFrame:
+    """(payment_id, account_id, amount, probability): the log of payments that a fitted fraud model finds more likely than not."""
+    given = payments.select("payment_id", "account_id", F.col("amount").alias("given"), *fraud.NUMERIC, *fraud.CATEGORICAL)
+    scored = model.transform(fraud.features(given)).withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
+    alerts = scored.where("chance > 0.5").select("payment_id", "account_id", F.col("given").alias("amount"), F.col("chance").alias("probability"))
+    return append_once(alerts, "payment_id", log_dir, checkpoint_dir)
+
+
 def _run_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     """Results and progress of a stream over a data folder: the same at every call, so that only new files are read."""
     tag = hashlib.md5(data_dir.encode()).hexdigest()[:12]
@@ -102,3 +119,14 @@ def price_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean prices over the trade intervals that have arrived so far."""
     out, ckpt = _run_dirs(spark, "price_daily", data_dir)
     return prices_from_stream(spark, _table_stream(spark, data_dir, "price_ticks"), out, ckpt)
+
+
+def transcript_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recognised speech segment once, as far as replies have arrived."""
+    return transcripts_from_stream(_table_stream(spark, data_dir, "service_responses"), *_run_dirs(spark, "transcript_log", data_dir))
+
+
+def fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every suspicious card payment once, as far as payments have arrived, by the saved fraud forest."""
+    return fraud_alerts_from_stream(_table_stream(spark, data_dir, "card_payments"), fraud.saved_forest(spark, data_dir),
+                                    *_run_dirs(spark, "fraud_alerts", data_dir))
