@@ -172,9 +172,11 @@ def _order_models(events: DataFrame) -> list[DataFrame]:
 
 
 def _with_order_probs(events: DataFrame, models: list[DataFrame], vsize: F.Column) -> DataFrame:
-    out = events.select("next", *[_ctx(k).alias(f"c{k}") for k in range(MAX_ORDER + 1)])
+    """The probability of ``next`` by each order for every different (history, next), and how many ``times`` it occurs."""
+    pairs = events.groupBy("hist", "next").agg(F.count(F.lit(1)).alias("times"))
+    out = pairs.select("next", "times", *[_ctx(k).alias(f"c{k}") for k in range(MAX_ORDER + 1)])
     for k, m in enumerate(models):
-        out = out.join(m, f"c{k}", "left")
+        out = out.join(m if k else F.broadcast(m), f"c{k}", "left")  # without a context there is a single row
     cols = []
     for k in range(MAX_ORDER + 1):
         cnt = F.coalesce(F.element_at(F.col(f"m{k}"), F.col("next")), F.lit(0))
@@ -182,7 +184,11 @@ def _with_order_probs(events: DataFrame, models: list[DataFrame], vsize: F.Colum
             cols.append(((cnt + 1) / (F.coalesce(F.col("t0"), F.lit(0)) + vsize)).alias("p0"))
         else:
             cols.append(F.when(F.col(f"t{k}") > 0, cnt / F.col(f"t{k}")).alias(f"p{k}"))
-    return out.select(*cols)
+    return out.select("times", *cols)
+
+
+def _mean(c: F.Column) -> F.Column:
+    return F.try_divide(F.sum(c * F.col("times")), F.sum("times"))
 
 
 def _mixture(lams: list[float]) -> F.Column:
@@ -207,9 +213,9 @@ def train_interpolated_model(spark: SparkSession, enc: DataFrame, vocab: DataFra
     rounds = []
     for r in range(EM_ROUNDS):
         mix = _mixture(lams)
-        resp = [F.avg(F.coalesce(F.col(f"p{k}") * lams[k] / mix, F.lit(0.0))).alias(f"r{k}")
+        resp = [_mean(F.coalesce(F.col(f"p{k}") * lams[k] / mix, F.lit(0.0))).alias(f"r{k}")
                 for k in range(MAX_ORDER + 1)]
-        row = held_p.agg(F.avg(-F.log(mix)).alias("loss"), *resp).first()
+        row = held_p.agg(_mean(-F.log(mix)).alias("loss"), *resp).first()
         if row["loss"] is None:
             break
         rounds.append((r, float(row["loss"])))
@@ -224,7 +230,7 @@ def train_interpolated_model(spark: SparkSession, enc: DataFrame, vocab: DataFra
     saved = [spark.read.parquet(f"{out_dir}/order_{k}") for k in range(MAX_ORDER + 1)]
     valid = _events(enc, "valid")
     valid_p = _with_order_probs(valid, saved, vsize)
-    ce_row = valid_p.agg(F.avg(-F.log(_mixture(lams))).alias("ce"), F.count(F.lit(1)).alias("n")).first()
+    ce_row = valid_p.agg(_mean(-F.log(_mixture(lams))).alias("ce"), F.coalesce(F.sum("times"), F.lit(0)).alias("n")).first()
     spark.createDataFrame([(k, float(l)) for k, l in enumerate(lams)], "order int, weight double") \
         .write.mode("overwrite").parquet(f"{out_dir}/weights")
     spark.createDataFrame(rounds or [(0, float("nan"))], "round int, heldout_cross_entropy double") \

@@ -123,13 +123,13 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
 
     Returns (forecast rows, candidate report, chosen setting). The chosen model is saved to ``model_dir``.
     Every market gets a forecast: a window shorter than 30 days is filled up with its oldest value, and a market
-    without training days repeats its last price.
+    without training days repeats its last price. Without any training window all markets do, and no model is saved.
     """
     windows = lookback(scaled).withColumn("features", array_to_vector("inputs"))
     train = windows.where(F.col("split") == "train")
     test = windows.where(F.col("split") == "test")
-    report, best = [], None
-    for reg in reg_params:
+    report, best = [], (None, None, None)
+    for reg in () if train.isEmpty() else reg_params:
         model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg,
                                  elasticNetParam=0.0, standardization=False).fit(train)
         mse = {}
@@ -138,11 +138,14 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
             mse[name] = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("target"), 2))).first()[0]
         report.append((float(reg), mse["train"], mse["test"]))
         key = mse["test"] if mse["test"] is not None else mse["train"]
-        if best is None or (key is not None and key < best[0]):
+        if best[2] is None or (key is not None and key < best[0]):
             best = (key, reg, model)
     _, reg, model = best
-    model.write().overwrite().save(model_dir)
-    chosen = LinearRegressionModel.load(model_dir)
+    coefficients, intercept = [0.0] * (LOOKBACK - 1) + [1.0], 0.0  # repeats the last value
+    if model is not None:
+        model.write().overwrite().save(model_dir)
+        chosen = LinearRegressionModel.load(model_dir)
+        coefficients, intercept = chosen.coefficients.toArray().tolist(), chosen.intercept
     report_df = spark.createDataFrame(report, "reg_param double, train_mse double, test_mse double")
 
     recent = Window.partitionBy("market").orderBy(F.col("day").desc())
@@ -153,7 +156,7 @@ def train_price_forecaster(spark: SparkSession, scaled: DataFrame, model_dir: st
             .withColumn("_known", F.transform("_w", lambda s: F.coalesce(s["scaled"], F.lit(0.0))))
             .withColumn("window", F.concat(F.array_repeat(F.get("_known", F.lit(0)), LOOKBACK - F.size("_known")), "_known"))
             .withColumn("last_price", F.element_at("_w", -1)["price"]))
-    fc = _recursive_forecast(last, chosen.coefficients.toArray().tolist(), chosen.intercept, HORIZON)
+    fc = _recursive_forecast(last, coefficients, intercept, HORIZON)
     def unscale(v):
         return (F.when(F.col("lo").isNull(), F.col("last_price")).when(F.col("hi") == F.col("lo"), F.col("lo"))
                 .otherwise(F.col("lo") + v * (F.col("hi") - F.col("lo"))))

@@ -130,3 +130,11 @@ def test_routes_add_up_to_origin_rates(spark):
     routes = shipments.shipment_route_delay_rates(spark, SMALL).groupBy("OrgState").agg(F.sum("delayed"), F.sum("total"))
     origins = shipments.shipment_delay_rates(spark, SMALL).where("attribute = 'OrgState'").select("value", "delayed", "total")
     assert same_rows(routes.collect(), origins.collect())
+
+
+def test_without_training_windows_the_last_price_is_repeated(spark, scratch):
+    """A made-up market with three days of prices."""
+    daily = spark.createDataFrame([("m", f"2019-01-0{i}", 10.0 + i) for i in (1, 2, 3)], "market string, day string, price double")
+    scaled = prices.minmax_scaled(prices.chronological_split(daily.withColumn("day", F.to_date("day"))))
+    rows, report, _ = prices.train_price_forecaster(spark, scaled, scratch + "/model")
+    assert [(r.step, r.value) for r in rows.orderBy("step").collect()] == [(i, 13.0) for i in range(31)] and report.count() == 0

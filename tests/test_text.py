@@ -85,9 +85,12 @@ def test_next_char_prediction_backs_off(spark):
     assert rows and all(0 <= r.context_len <= 3 and len(r.next_char) == 1 for r in rows)
 
 
-def test_char_model_beats_add_one_baseline(spark):
+def test_char_model_beats_single_letter_frequencies(spark):
+    """Knowing the letters before must help: the loss is below that of guessing by how often each letter occurs."""
     got = dict(corpus.char_model_training(spark, ODD).collect())
-    assert got["valid_cross_entropy"] < math.log(got["vocab_size"])
+    counts = [r.n for r in corpus.char_vocabulary(spark, ODD).collect()]
+    entropy = -sum(n / sum(counts) * math.log(n / sum(counts)) for n in counts)
+    assert got["valid_cross_entropy"] < 0.95 * entropy < math.log(got["vocab_size"])
 
 
 def test_text_queries_match_sql(spark):
