@@ -69,9 +69,11 @@ def digit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_digit_pipeline(spark: SparkSession, data_dir: str, model_dir: str, max_iter: int = 100,
                          train_rows: int = TRAIN_ROWS, test_rows: int = TEST_ROWS):
     """Fit standardiser + L1 multinomial logistic regression on the training digits and save both as one
-    pipeline. Returns (pipeline model, split frame)."""
+    pipeline. Returns (pipeline model, split frame); the model is None without training digits."""
     split = fixed_split(usable_digits(spark, data_dir), train_rows, test_rows).cache()
     train = split.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    if train.isEmpty():
+        return None, split
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=L1_PER_ROW, elasticNetParam=1.0, standardization=False, maxIter=max_iter,
                             tol=1e-6)
@@ -89,6 +91,8 @@ def digit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the digit classifier; report test accuracy, row counts and the share of zero weights."""
     out = _model_dir(spark, data_dir)
     model, split = train_digit_pipeline(spark, data_dir, out + "/pipeline")
+    if model is None:
+        return ml.metrics_frame(spark, [("test_accuracy", None), ("train_rows", 0), ("test_rows", 0), ("zero_weight_share", None)])
     mark_finished(spark, out)
     test = split.where(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
     scored = model.transform(test)
@@ -110,6 +114,9 @@ def digit_training_history(spark: SparkSession, data_dir: str, max_iter: int = 2
     """
     model_dir = work_path(spark, "models", "digits_history")
     model, split = train_digit_pipeline(spark, data_dir, model_dir, max_iter, train_rows, test_rows)
+    columns = "iteration int, training_loss double, validation_loss double"
+    if model is None:
+        return spark.createDataFrame([], columns)
     history = model.stages[-1].summary.objectiveHistory
     test = split.where(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
     train = split.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
@@ -127,7 +134,7 @@ def digit_training_history(spark: SparkSession, data_dir: str, max_iter: int = 2
             val[k] = loss
     rows = [(i, float(v), val.get(i)) for i, v in enumerate(history)]
     split.unpersist()
-    return spark.createDataFrame(rows, "iteration int, training_loss double, validation_loss double")
+    return spark.createDataFrame(rows, columns)
 
 
 def score_images(spark: SparkSession, uploads: DataFrame, model_dir: str) -> DataFrame:
@@ -144,10 +151,11 @@ def score_images(spark: SparkSession, uploads: DataFrame, model_dir: str) -> Dat
 def digit_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every uploaded image with the pipeline saved for this folder's digits (trained first if there is none)."""
     out = _model_dir(spark, data_dir)
+    uploads = read_table(spark, data_dir, "image_uploads").select("upload_id", "image")
     if not is_finished(spark, out):
-        train_digit_pipeline(spark, data_dir, out + "/pipeline")
+        if train_digit_pipeline(spark, data_dir, out + "/pipeline")[0] is None:  # no digits to learn from
+            return uploads.select("upload_id", F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability"))
         mark_finished(spark, out)
-    uploads = read_table(spark, data_dir, "image_uploads").select("upload_id", "image")
     return score_images(spark, uploads, out + "/pipeline")
 
 

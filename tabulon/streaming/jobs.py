@@ -81,8 +81,13 @@ def transcripts_from_stream(replies: DataFrame, log_dir: str, checkpoint_dir: st
     return append_once(heard.where("text != ''"), "response_id", log_dir, checkpoint_dir)
 
 
-def fraud_alerts_from_stream(payments: DataFrame, model: PipelineModel, log_dir: str, checkpoint_dir: str) -> DataFrame:
-    """(payment_id, account_id, amount, probability): the log of payments that a fitted fraud model finds more likely than not."""
+def fraud_alerts_from_stream(payments: DataFrame, model: PipelineModel | None, log_dir: str, checkpoint_dir: str) -> DataFrame:
+    """(payment_id, account_id, amount, probability): the log of payments that a fitted fraud model finds more likely than not.
+
+    Without a model there are no alerts, and nothing is taken from the stream.
+    """
+    if model is None:
+        return payments.sparkSession.createDataFrame([], "payment_id long, account_id long, amount decimal(12,2), probability double")
     given = payments.select("payment_id", "account_id", F.col("amount").alias("given"), *fraud.NUMERIC, *fraud.CATEGORICAL)
     scored = model.transform(fraud.features(given)).withColumn("chance", F.get(vector_to_array("probability"), F.lit(1)))
     alerts = scored.where("chance > 0.5").select("payment_id", "account_id", F.col("given").alias("amount"), F.col("chance").alias("probability"))
