@@ -67,3 +67,26 @@ def test_bootstrap_band_is_stable_and_near_the_normal_one(spark):
     assert days == 200 and mean == pytest.approx(values.mean())
     assert abs(lower - mean + 1.96 * error) < 0.5 * error > abs(upper - mean - 1.96 * error)
     assert 0 <= found["b", 2][2] <= 1 <= found["b", 2][3] <= 2
+
+
+def test_projection_matches_principal_components(spark):
+    from conftest import SMALL
+    from tabulon.plans import delay
+    rows = delay.shipment_feature_vectors(spark, SMALL).collect()
+    known = np.array([r.features for r in rows if r.label is not None])
+    values, vectors = np.linalg.eigh(np.cov(known.T))
+    want = known @ vectors[:, np.argsort(-values)[:3]]
+    found = np.array([(r.x, r.y, r.z) for r in delay.delay_pca_projection(spark, SMALL).collect()])
+    for axis in range(3):  # the sign of an axis is free
+        assert set(np.abs(found[:, axis]).round(4)) == set(np.abs(want[:, axis]).round(4))
+
+
+def test_sparse_digit_model_recognises_held_out_digits(spark, scratch):
+    import os
+
+    from conftest import DATA_ROOT
+    from tabulon.plans import digits
+    model, split = digits.train_digit_pipeline(spark, os.path.join(DATA_ROOT, "sf0.1"), scratch + "/digits", train_rows=400, test_rows=150)
+    scored = model.transform(split.where("split = 'test'"))
+    right = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert right > 0.7 and (model.stages[-1].coefficientMatrix.toArray() == 0).mean() > 0.3

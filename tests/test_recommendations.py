@@ -41,3 +41,23 @@ def test_basket_file_leaves_out_what_would_split_a_line(spark, scratch):
     rows = [(["x\ny", "tea"],), (["a,b"],), (["x\r"],), ([" bun ", "bun"],)]
     ops.write_basket_file(spark.createDataFrame(rows, "items array<string>"), scratch + "/baskets")
     assert sorted(r["items"] for r in ops.read_basket_file(spark, scratch + "/baskets").collect()) == [["bun"], ["tea"]]
+
+
+def test_summary_of_three_baskets(spark):
+    rows = ops.basket_summary(spark.createDataFrame([(["a", "b"],), (["a"],), (["a", "c", "d"],)], "items array<string>"), top=2).collect()
+    assert {(r.statistic, r.detail): r.value for r in rows} == {
+        ("baskets", None): 3, ("items", None): 4, ("density", None): 0.5, ("mean_size", None): 2, ("max_size", None): 3,
+        ("size_1", None): 1, ("size_2", None): 1, ("size_3", None): 1, ("top_1", "a"): 3, ("top_2", "b"): 1}
+
+
+def test_rules_for_targets_and_from_given_items(spark, scratch):
+    """Ten made-up tickets: eight mornings with coffee and bread, two afternoons with coffee alone."""
+    lines = [(2 * i + k, "s", f"2020-01-{i + 1:02}", "09:00:00" if i < 8 else "17:00:00", product)
+             for i in range(10) for k, product in enumerate(["Cafe", "Pan"][:2 if i < 8 else 1])]
+    spark.createDataFrame(lines, "Id long, Local string, Fecha string, Hora string, Producto string").write.parquet(scratch + "/cafeteria_lines.parquet")
+    found = {(r.target, *r.antecedent): round(r.confidence, 9) for r in cafeteria.rules_for_consequent(spark, scratch).collect()}
+    assert found == {("Cafe",): 1, ("Cafe", "Pan"): 1, ("Cafe", "Manana"): 1, ("Cafe", "Tarde"): 1, ("Cafe", "Manana", "Pan"): 1,
+                     ("Manana",): 0.8, ("Manana", "Cafe"): 0.8, ("Manana", "Pan"): 1, ("Manana", "Cafe", "Pan"): 1}
+    found = {(*r.antecedent, r.consequent): round(r.confidence, 9) for r in cafeteria.rules_for_antecedent(spark, scratch).collect()}
+    assert found == {("Cafe", "Manana"): 0.8, ("Cafe", "Pan"): 0.8, ("Cafe", "Tarde"): 0.2, ("Manana", "Cafe"): 1, ("Manana", "Pan"): 1,
+                     ("Tarde", "Cafe"): 1, ("Cafe", "Manana", "Pan"): 1}

@@ -63,6 +63,20 @@ def test_training_windows(spark):
         assert r.inputs == list(range(r.start, r.start + 100)) and r.targets == list(range(r.start + 1, r.start + 101))
 
 
+def test_validation_windows_start_behind_the_training_part(spark):
+    df = spark.createDataFrame([("x", list(range(3011)))], "path string, ids array<int>")
+    rows = ops.training_windows(df).where("part = 'valid'").orderBy("start").collect()
+    assert [(r.start, r.inputs[0], r.targets[-1]) for r in rows] == [(2709, 2709, 2809), (2809, 2809, 2909), (2909, 2909, 3009)]
+
+
+def test_next_char_prediction_follows_the_longest_known_context(spark, scratch):
+    """Made-up files: 'bca' is known, and of 'zab' only 'ab'."""
+    files = [("one", "ABC abcabcabcabcabcabcaXYZ".replace(" ", ""), None), ("two", "zab!q", None), ("none", "", None)]
+    spark.createDataFrame(files, "path string, content string, modified_at timestamp").write.parquet(scratch + "/text_files.parquet")
+    found = {r.path: tuple(r)[1:] for r in corpus.next_char_prediction(spark, scratch).collect()}
+    assert found == {"one": ("bca", 3, "b"), "two": ("zab", 2, "c")}
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     rows = corpus.char_ngram_model(spark, SMALL).collect()
     v = corpus.char_vocabulary(spark, SMALL).count()
