@@ -151,24 +151,30 @@ def prune_redundant(rules: DataFrame) -> DataFrame:
     return keyed.join(dropped, ["antecedent", "consequent"], "left_anti").drop("_set")
 
 
-def recommend(baskets: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, product, confidence, rules): what each basket lacks and some rule whose antecedent it holds leads to.
+def applying_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every basket with each rule (antecedent, consequent, confidence) whose whole antecedent it holds.
 
-    ``confidence`` is the highest of those rules and ``rules`` their number. A rule is looked up by the rarest item of its
-    antecedent, so that a basket meets few rules that don't apply to it. Baskets are (keys, items), rules (antecedent, consequent,
-    confidence), each once. An empty antecedent is held by every basket.
+    A rule is looked up by the rarest item of its antecedent, so that a basket meets few rules that don't apply to it. Each rule
+    must be there once. An empty antecedent is held by every basket.
     """
     spark = baskets.sparkSession
     counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     numbered = cut_lineage(spark, rules.select("antecedent", "consequent", "confidence").withColumn("rule", F.monotonically_increasing_id()), "rules")
     rarest = numbered.select("*", F.explode_outer("antecedent").alias("item")).join(counts, "item", "left").groupBy("rule").agg(
-        F.first("antecedent").alias("antecedent"), F.first("consequent").alias("product"), F.first("confidence").alias("confidence"),
+        F.first("antecedent").alias("antecedent"), F.first("consequent").alias("consequent"), F.first("confidence").alias("confidence"),
         F.min(F.struct("n", "item"))["item"].alias("item"))
     filed = cut_lineage(spark, rarest.drop("rule").withColumn("item", F.array_compact(F.array("item"))), "filed-rules")
-    offered = baskets.select(*keys, "items", F.explode(F.concat(F.array(F.array().cast("array<string>")), F.transform("items", lambda i: F.array(i)))).alias("item"))
-    met = offered.join(broadcast_few(filed, filed.count()), "item").where(
-        (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("product")))
-    return met.groupBy(*keys, "product").agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+    offered = baskets.select("*", F.explode(F.concat(F.array(F.array().cast("array<string>")), F.transform("items", lambda i: F.array(i)))).alias("item"))
+    return offered.join(broadcast_few(filed, filed.count()), "item").where(F.size(F.array_except("antecedent", "items")) == 0).drop("item")
+
+
+def recommend(baskets: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, product, confidence, rules): what each basket of (keys, items) lacks and some applying rule leads to.
+
+    ``confidence`` is the highest of those rules and ``rules`` their number.
+    """
+    met = applying_rules(baskets, rules).where(~F.array_contains("items", F.col("consequent")))
+    return met.groupBy(*keys, F.col("consequent").alias("product")).agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
 
 
 def rank_rules(rules: DataFrame, n: int = 5) -> DataFrame:

@@ -106,6 +106,21 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.recommend(baskets, rules, TICKET)
 
 
+def basket_rule_backtest(spark: SparkSession, data_dir: str, early_share: float = 0.8) -> DataFrame:
+    """Rules mined on the earlier days of business, and how often they hold on the later ones.
+
+    Columns (antecedent, consequent, confidence, late_baskets, late_hits, late_confidence).
+    """
+    baskets = cut_lineage(spark, cafeteria_baskets(spark, data_dir), "cafeteria_baskets")
+    days = baskets.agg(F.sort_array(F.collect_set("Fecha"))).first()[0]  # a calendar's worth
+    early = F.col("Fecha").isin(days[:0]) if int(early_share * len(days)) == 0 else F.col("Fecha") <= days[int(early_share * len(days)) - 1]
+    rules = cut_lineage(spark, _rules(baskets.where(early), RULE_CONFIDENCE).select("antecedent", "consequent", "confidence"), "early-rules")
+    held = ops.applying_rules(baskets.where(~early).select("items"), rules).groupBy("antecedent", "consequent").agg(
+        F.count(F.lit(1)).alias("late_baskets"), F.count_if(F.array_contains("items", F.col("consequent"))).alias("late_hits"))
+    return rules.join(held, ["antecedent", "consequent"], "left").fillna(0, ["late_baskets", "late_hits"]).withColumn(
+        "late_confidence", F.try_divide("late_hits", "late_baskets"))
+
+
 def basket_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write baskets as comma-separated lines, then read them back as baskets."""
     folder = work_path(spark, "files", "baskets")

@@ -16,6 +16,7 @@ from tabulon.sources.tables import read_table
 TRAIN_FRACTION = 0.9
 LOOKBACK = 30
 HORIZON = 30
+CANDLE_VALUES = ["Open", "High", "Low", "Close", "volume_base", "volume_quote"]
 
 
 def daily_means(ticks: DataFrame) -> DataFrame:
@@ -32,6 +33,17 @@ def daily_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_means(ticks)
 
 
+def price_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price, volumes and volume-weighted price of each market and day with any value."""
+    ticks = read_table(spark, data_dir, "price_ticks").select("Timestamp", "market", epoch_day("Timestamp").alias("day"), *CANDLE_VALUES)
+    first = F.min(F.when(F.col("Open").isNotNull(), F.struct("Timestamp", F.col("Open").alias("price"))))
+    last = F.max(F.when(F.col("Close").isNotNull(), F.struct("Timestamp", (-F.col("Close")).alias("price"))))  # the smallest of the latest
+    return ticks.where(F.coalesce(*CANDLE_VALUES).isNotNull()).groupBy("market", "day").agg(
+        first["price"].alias("open"), F.max("High").alias("high"), F.min("Low").alias("low"), (-last["price"]).alias("close"),
+        F.sum("volume_base").alias("volume_base"), F.sum("volume_quote").alias("volume_quote")).withColumn(
+        "vwap", F.try_divide("volume_quote", "volume_base"))
+
+
 def price_ticks_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality profile of the raw ticks: rows, missing and distinct values per column, latest tick day."""
     from tabulon.operators.profiling import column_profile
@@ -181,6 +193,15 @@ def price_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB statements used as independent checks ----
 
+CANDLES_SQL = """
+SELECT market, CAST(DATE '1970-01-01' + CAST(FLOOR(Timestamp / 86400) AS INTEGER) AS DATE) AS day,
+       first(Open ORDER BY Timestamp, Open) FILTER (Open IS NOT NULL) AS open, max(High) AS high, min(Low) AS low,
+       first(Close ORDER BY Timestamp DESC, Close) FILTER (Close IS NOT NULL) AS close,
+       sum(volume_base) AS volume_base, sum(volume_quote) AS volume_quote,
+       CASE WHEN sum(volume_base) <> 0 THEN sum(volume_quote) / sum(volume_base) END AS vwap
+FROM price_ticks WHERE COALESCE(Open, High, Low, Close, volume_base, volume_quote) IS NOT NULL GROUP BY ALL
+"""
+
 DAILY_MEANS_SQL = """
 SELECT market, CAST(DATE '1970-01-01' + CAST(FLOOR(Timestamp / 86400) AS INTEGER) AS DATE) AS day,
        AVG(Weighted_Price) AS price, COUNT(*) AS ticks

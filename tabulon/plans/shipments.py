@@ -43,6 +43,21 @@ def shipment_route_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("ConRetraso") == 1).alias("delayed"), F.count("PickupDate").alias("total"))
 
 
+def carrier_delay_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's delays beside those that its mix of services, lift gates and months would lead one to expect.
+
+    ``expected`` adds up the delay rates, over all carriers, of the groups that its shipments belong to.
+    """
+    group = ["ServiceLevel", "Has_LiftGate", "PickUpMonth"]
+    once = shipments(spark, data_dir).where(F.col("ConRetraso").isin(0, 1)).dropDuplicates(["load_id"])
+    cells = once.groupBy("CarrierCode", *group).agg(F.count(F.lit(1)).alias("n"), F.sum("ConRetraso").alias("late"))
+    rate = cells.groupBy(*group).agg((F.sum("late") / F.sum("n")).alias("rate"))
+    same = [cells[c].eqNullSafe(rate[c]) for c in group]
+    rated = cells.join(rate, same).groupBy("CarrierCode").agg(
+        F.sum("n").alias("shipments"), F.sum("late").alias("delayed"), F.sum(F.col("n") * F.col("rate")).alias("expected"))
+    return rated.withColumn("ratio", F.try_divide("delayed", "expected"))
+
+
 def shipment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing values and distinct values per column, plus the latest pickup day."""
     df = shipments(spark, data_dir)
@@ -146,6 +161,14 @@ def shipment_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB statements used as independent checks ----
 
+CARRIER_BENCHMARK_SQL = """
+WITH once AS (SELECT DISTINCT load_id, CarrierCode, ServiceLevel, Has_LiftGate, PickUpMonth, ConRetraso FROM shipments WHERE ConRetraso IN (0, 1)),
+rated AS (SELECT *, AVG(ConRetraso) OVER (PARTITION BY ServiceLevel, Has_LiftGate, PickUpMonth) AS rate FROM once)
+SELECT CarrierCode, COUNT(*) AS shipments, CAST(SUM(ConRetraso) AS BIGINT) AS delayed, SUM(rate) AS expected,
+       CASE WHEN SUM(rate) <> 0 THEN SUM(ConRetraso) / SUM(rate) END AS ratio
+FROM rated GROUP BY CarrierCode
+"""
+
 _NUM = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({c} AS DOUBLE) END"
 _DAY = ("CASE WHEN regexp_full_match(substr({c}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         "THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END")

@@ -64,6 +64,7 @@ def test_etl_publishes_tables_and_reruns_identically(spark, scratch):
     (freight.daily_state_severity, freight.DAILY_SEVERITY_SQL),
     (freight.enriched_shipments, freight.FREIGHT_ETL_SQL),
     (shipments.shipment_delay_rates, shipments.DELAY_RATES_SQL),
+    (shipments.carrier_delay_benchmark, shipments.CARRIER_BENCHMARK_SQL),
     (shipments.shipment_profile, shipments.SHIPMENT_PROFILE_SQL),
     (shipments.freight_numeric_summary, shipments.NUMERIC_SUMMARY_SQL),
     (shipments.freight_histogram, shipments.HISTOGRAM_SQL),

@@ -61,3 +61,20 @@ def test_rules_for_targets_and_from_given_items(spark, scratch):
     found = {(*r.antecedent, r.consequent): round(r.confidence, 9) for r in cafeteria.rules_for_antecedent(spark, scratch).collect()}
     assert found == {("Cafe", "Manana"): 0.8, ("Cafe", "Pan"): 0.8, ("Cafe", "Tarde"): 0.2, ("Manana", "Cafe"): 1, ("Manana", "Pan"): 1,
                      ("Tarde", "Cafe"): 1, ("Cafe", "Manana", "Pan"): 1}
+
+
+def test_rules_are_mined_on_early_days_and_tried_on_late_ones(spark, scratch):
+    """Made-up tickets over ten days; bread follows coffee on the first eight, and only now and then later."""
+    draw = random.Random(5)
+    lines = [(0, "s", f"2020-01-{day:02}", f"{hour:02}:00:00", product) for day in range(1, 11) for hour in range(6, 20)
+             for product in ["Cafe"] + ["Pan"] * (day < 9 or draw.random() < 0.3) + ["Te"] * (draw.random() < 0.5)]
+    spark.createDataFrame(lines, "Id long, Local string, Fecha string, Hora string, Producto string").write.parquet(scratch + "/cafeteria_lines.parquet")
+    baskets = [(r.Fecha, set(r["items"])) for r in cafeteria.cafeteria_baskets(spark, scratch).collect()]
+    rows = cafeteria.basket_rule_backtest(spark, scratch).collect()
+    assert ((), "Pan") in {(tuple(r.antecedent), r.consequent) for r in rows}
+    for r in rows:
+        held = [items for day, items in baskets if day > "2020-01-08" and set(r.antecedent) <= items]
+        early = [items for day, items in baskets if day <= "2020-01-08" and set(r.antecedent) <= items]
+        hits = sum(r.consequent in items for items in held)
+        assert (r.late_baskets, r.late_hits) == (len(held), hits) and r.late_confidence == (hits / len(held) if held else None)
+        assert abs(r.confidence - sum(r.consequent in items for items in early) / len(early)) < 1e-9 and r.confidence >= 0.85

@@ -67,7 +67,8 @@ def test_split_half_rounds_half_to_even(spark):
     (demand.pickup_calendar_features, demand.CALENDAR_FEATURES_SQL), (demand.pickup_pre2020_daily, demand.PRE2020_SQL),
     (demand.pickup_ma_forecast, demand.MA_FORECAST_SQL), (demand.pickup_forecast_error, demand.FORECAST_ERROR_SQL),
     (demand.pickup_split_half_stats, demand.SPLIT_HALF_SQL),
-    (prices.daily_price_means, prices.DAILY_MEANS_SQL), (prices.price_chronological_split, prices.SPLIT_SQL),
+    (prices.daily_price_means, prices.DAILY_MEANS_SQL), (prices.price_daily_candles, prices.CANDLES_SQL),
+    (prices.price_chronological_split, prices.SPLIT_SQL),
     (prices.price_minmax_scaled, prices.MINMAX_SQL), (prices.price_lag_pairs, prices.LAG_PAIRS_SQL),
     (prices.price_lookback_windows, prices.LOOKBACK_SQL), (prices.price_future_calendar, prices.FUTURE_CALENDAR_SQL),
 ])
