@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tabulon.llm import lexical_search
@@ -57,7 +58,6 @@ def test_ranks_match_brute_force(spark, rows, best, block_bytes, postings):
 
 
 def test_accumulators_stop_and_scores_stay_exact():
-    import numpy as np
     draw = np.random.default_rng(6)
     for _ in range(300):
         docs = int(draw.integers(1, 200))

@@ -1,12 +1,11 @@
 """The corpus pipeline and its stages against brute force, on rows made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter
-from zlib import crc32
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabulon.llm import chat, decontamination, sharding, token_counts, toxicity
@@ -127,6 +126,5 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
 
 
 def test_no_texts_have_no_token_counts(spark):
-    import os
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert token_counts.count_tokens(spark.createDataFrame([], DOCS), model).count() == 0
