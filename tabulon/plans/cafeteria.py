@@ -113,7 +113,8 @@ def basket_rule_backtest(spark: SparkSession, data_dir: str, early_share: float
     """
     baskets = cut_lineage(spark, cafeteria_baskets(spark, data_dir), "cafeteria_baskets")
     days = baskets.agg(F.sort_array(F.collect_set("Fecha"))).first()[0]  # a calendar's worth
-    early = F.col("Fecha").isin(days[:0]) if int(early_share * len(days)) == 0 else F.col("Fecha") <= days[int(early_share * len(days)) - 1]
+    count = int(early_share * len(days))
+    early = F.col("Fecha") <= days[count - 1] if count else F.lit(False)
     rules = cut_lineage(spark, _rules(baskets.where(early), RULE_CONFIDENCE).select("antecedent", "consequent", "confidence"), "early-rules")
     held = ops.applying_rules(baskets.where(~early).select("items"), rules).groupBy("antecedent", "consequent").agg(
         F.count(F.lit(1)).alias("late_baskets"), F.count_if(F.array_contains("items", F.col("consequent"))).alias("late_hits"))

@@ -1,12 +1,15 @@
 """Comparisons of price and fraud models, and the bootstrap band, on rows made up for the tests."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from conftest import DATA_ROOT, SMALL
 from tabulon.operators.ranking import ranking_quality
-from tabulon.plans import demand, price_models
+from tabulon.plans import delay, demand, digits, price_models
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +73,6 @@ def test_bootstrap_band_is_stable_and_near_the_normal_one(spark):
 
 
 def test_projection_matches_principal_components(spark):
-    from conftest import SMALL
-    from tabulon.plans import delay
     rows = delay.shipment_feature_vectors(spark, SMALL).collect()
     known = np.array([r.features for r in rows if r.label is not None])
     values, vectors = np.linalg.eigh(np.cov(known.T))
@@ -82,10 +83,6 @@ def test_projection_matches_principal_components(spark):
 
 
 def test_sparse_digit_model_recognises_held_out_digits(spark, scratch):
-    import os
-
-    from conftest import DATA_ROOT
-    from tabulon.plans import digits
     model, split = digits.train_digit_pipeline(spark, os.path.join(DATA_ROOT, "sf0.1"), scratch + "/digits", train_rows=400, test_rows=150)
     scored = model.transform(split.where("split = 'test'"))
     right = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]

@@ -1,12 +1,14 @@
 """Append-only logs of streams. All replies are made up for the tests."""
 
 import json
+import os
 
 import pytest
 
 from tabulon.plans import speech
 from tabulon.streaming import jobs
 from tabulon.streaming.incremental import file_stream
+from test_media import wav_bytes
 
 REPLIES = "response_id long, clip_path string, service string, seq int, body string, received_at timestamp"
 
@@ -48,9 +50,6 @@ def test_replies_with_trailing_text_are_unreadable(spark):
 
 @pytest.mark.parametrize("root", ["", "file:"])
 def test_work_list_of_a_folder(spark, scratch, root):
-    import os
-
-    from test_media import wav_bytes
     media = {"/a b/one.wav": wav_bytes(8000, 2, [1, 2]), "/two.wav": wav_bytes(8000, 1, [1]), "/three.wav": wav_bytes(8000, 1, [1]),
              "/four+%20.wav": wav_bytes(8000, 2, [1, 1]), "/notes.txt": b"no audio"}
     texts = {"/a b/one.wav/0.txt": "hello", "/a b/one.wav/1.txt": "", "/two.wav/0.txt": "  ", "/four+%20.wav/0.txt": "x", "/notes.txt/0.txt": "x", "/lost.wav/0.txt": "x"}
