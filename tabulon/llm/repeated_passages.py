@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from functools import partial
 from itertools import groupby
 
 import ahocorasick
@@ -111,28 +110,34 @@ def _segments(batch):
             yield doc, mark, a, anchor, text[starts[a]:starts[b + WINDOW] - 1]
 
 
-def _places(batches):
-    schema = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("first", pa.int64()), ("digest", pa.binary())])
-    for batch in batches:
-        yield _table([(doc, mark, first, xxhash.xxh128_digest(part)) for doc, mark, first, _, part in _segments(batch)], schema)
+_FOUND = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("first", pa.int64()), ("digest", pa.binary()), ("anchor", pa.int64()),
+                    ("segment", pa.binary()), ("places", pa.int64())])
 
 
-def _different(batches):
-    """Segments with their number of places; those that meet here are sent once."""
-    schema = pa.schema([("anchor", pa.int64()), ("digest", pa.binary()), ("segment", pa.binary()), ("places", pa.int64())])
+def _find(batches):
+    """Every place of a segment, by its digest; and without a doc, the segments themselves with their number of places.
 
-    def counted():
-        return _table([(anchor, xxhash.xxh128_digest(part), part, count) for (anchor, part), count in held.items()], schema)
+    Segments that meet here are sent once.
+    """
+    def different():
+        return _table([(None, None, None, digest, anchor, part, count) for (anchor, digest), (part, count) in held.items()], _FOUND)
 
-    held, chars = Counter(), 0
+    held, chars = {}, 0
     for batch in batches:
-        for *_, anchor, part in _segments(batch):
-            chars += 0 if (anchor, part) in held else len(part)
-            held[anchor, part] += 1
+        places = []
+        for doc, mark, first, anchor, part in _segments(batch):
+            digest = xxhash.xxh128_digest(part)
+            places.append((doc, mark, first, digest, None, None, None))
+            if known := held.get((anchor, digest)):
+                known[1] += 1
+                continue
+            held[anchor, digest] = [part, 1]
+            chars += len(part)
             if chars > SENT_CHARS:
-                yield counted()
-                held, chars = Counter(), 0
-    yield counted()
+                yield different()
+                held, chars = {}, 0
+        yield _table(places, _FOUND)
+    yield different()
 
 
 def confirm_passages(segments: list[tuple[bytes, int]]) -> set[bytes]:
@@ -211,9 +216,8 @@ def _windows(batches):
 def recurring_spans(different: DataFrame, most: int = GROUP_CHARS) -> DataFrame:
     """(digest, start, end): the words of recurring windows in segments (anchor, digest, segment, places).
 
-    A segment may come in several rows, each with a part of its places.
+    A segment may come in several rows, each with a part of its places. The table is read several times.
     """
-    different = cut_lineage(different.sparkSession, different, "segments")
     chars = different.groupBy("anchor").agg(F.sum(F.length("segment")).alias("chars"))
     large = cut_lineage(different.sparkSession, chars.where(F.col("chars") > most).select("anchor"), "large-anchors")
     count = large.count()
@@ -227,17 +231,16 @@ def recurring_spans(different: DataFrame, most: int = GROUP_CHARS) -> DataFrame:
     return spans
 
 
-def _recurring(anchors: DataFrame) -> DataFrame:
-    """The rows of ``anchors`` whose anchor is there more than once.
+def _spread_join(rows: DataFrame, values: DataFrame, key: str, places: DataFrame) -> DataFrame:
+    """The inner join of ``rows`` with ``values`` (one row per key), where no frequent key meets in a single task.
 
-    Under a thousand anchors can each have over a thousandth of the rows. They are sent to every task, as the rows of
-    one of them would else meet in a single task.
+    ``places`` has (key, places), the number of rows by key. Under a thousand keys can each have over a thousandth of
+    the rows; what belongs to them is sent to every task. Both tables are read twice, so they should be stored.
     """
-    places = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    places = cut_lineage(anchors.sparkSession, places, "anchor-places")
-    frequent = F.broadcast(places.where(F.col("places") > anchors.count() // 1000).select("anchor"))
-    return anchors.join(frequent, "anchor", "left_semi").union(
-        anchors.join(frequent, "anchor", "left_anti").join(places.select("anchor"), "anchor", "left_semi"))
+    total = places.agg(F.sum("places")).first()[0] or 0
+    frequent = F.broadcast(places.where(F.col("places") > total // 1000).select(key))
+    few = F.broadcast(values.join(frequent, key, "left_semi"))
+    return rows.join(few, key).unionByName(rows.join(frequent, key, "left_anti").join(values, key))
 
 
 def _remove(batches):
@@ -268,15 +271,19 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.withColumn("mark", F.xxhash64("doc", "text")).withColumn("doc", F.coalesce("doc", F.lit(-1 << 63)))
     anchors = cut_lineage(spark, rows.mapInArrow(_anchors, "doc long, mark long, anchor long, first long"), "anchors")
-    chosen = cut_lineage(spark, _recurring(anchors).groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
+    places = cut_lineage(spark, anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1"), "anchor-places")
+    chosen = cut_lineage(spark, _spread_join(anchors, places.select("anchor"), "anchor", places).groupBy("doc", "mark").agg(F.collect_set("first").alias("firsts")),
                          "recurring-anchors")
     # The filter drops nothing. Inner joins add it by themselves; with it here, both joins share one exchange of the texts.
     packed = rows.mapInArrow(_pack, "doc long, mark long, packed binary").where("doc is not null and mark is not null")
     found = packed.join(chosen, ["doc", "mark"])
-    different = found.mapInArrow(_different, "anchor long, digest binary, segment binary, places long")
+    stored = cut_lineage(spark, found.mapInArrow(
+        _find, "doc long, mark long, first long, digest binary, anchor long, segment binary, places long"), "segments")
+    different = stored.where("doc is null").select("anchor", "digest", "segment", "places")
     merged = recurring_spans(different, most).groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("inside"))
-    segments = found.mapInArrow(_places, "doc long, mark long, first long, digest binary")
-    places = segments.join(merged, "digest").groupBy("doc", "mark").agg(F.flatten(F.collect_list(
+    segments = stored.where("doc is not null").select("doc", "mark", "first", "digest")
+    places = _spread_join(segments, cut_lineage(spark, merged, "segment-spans"), "digest",
+                          different.groupBy("digest").agg(F.sum("places").alias("places"))).groupBy("doc", "mark").agg(F.flatten(F.collect_list(
         F.transform("inside", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["end"] + F.col("first")).alias("end"))))).alias("spans"))
     return packed.join(places, ["doc", "mark"], "left").mapInArrow(
         _remove, "doc long, n_words long, n_removed long, kept_sha256 string, kept string").select(
