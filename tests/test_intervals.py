@@ -55,3 +55,15 @@ def test_weather_at_pickup(spark):
         met = [e for a, b, e in lasting.get(load.OrgState.strip(" "), []) if a <= at < b]
         known = [scores[e.EventId] for e in met if scores[e.EventId] is not None]
         assert tuple(found[load_id])[1:] == (len(met), max(known, default=None), sorted({e.Type for e in met if e.Type is not None}))
+
+
+def test_loads_of_one_place_and_time_look_up_their_weather_once(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(freight, "join_moments", lambda moments, *rest, **named: asked.append(moments.count()) or join_moments(moments, *rest, **named))
+    loads = spark.createDataFrame([(n, "TX" if n % 2 else " TX", "2020-01-01") for n in range(50)] + [(50, None, "2020-01-01"), (50, None, "2020-01-01")],
+                                  "load_id long, OrgState string, PickupDate string")
+    rain = ("e1", "Rain", "Heavy", "2019-12-31 20:00:00", "2020-01-01 03:00:00", "TX ")
+    events = [rain, rain, ("e2", *rain[1:]), ("e3", None, *rain[2:]), ("e4", "Fog", *rain[2:4], "2020-01-01 00:00:00", "TX")]
+    found = freight.pickup_weather(loads, spark.createDataFrame(events, "EventId string, Type string, Severity string, StartTime string, EndTime string, State string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(n, 3, 9.0, ["Rain"]) for n in range(50)] + [(50, None, None, None)]
+    assert asked == [2]  # one moment in Texas and one nowhere
