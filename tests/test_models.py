@@ -88,6 +88,21 @@ def test_isolation_forest_finds_outliers_at_any_size(spark, rows):
     assert scores.count() == rows + 3
 
 
+def test_weighting_keeps_payments_where_they_are(spark, capsys):
+    rows = spark.range(40).selectExpr("id AS payment_id", "double(id % 10 = 0) AS label")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a table too large to be sent around
+    try:
+        train, _ = fraud.weighted_split(rows)
+        train.explain()
+        totals = [r[0] for r in train.groupBy("label").agg(F.sum("weight")).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(totals) == [0.0, 1.0]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_delay_forest_is_judged_on_rows_it_never_saw(spark):
     info = delay.train_delay_forest(spark, SMALL, {"maxDepth": [4], "maxBins": [70], "numTrees": [5]})
     rows = delay.forest_rows(spark, SMALL)
