@@ -1,8 +1,11 @@
 import math
+import threading
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.param.shared import HasMaxIter
 from pyspark.sql import functions as F
 
 from conftest import SMALL, same_rows
@@ -103,6 +106,29 @@ def test_weighting_keeps_payments_where_they_are(spark, capsys):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+class Probe(Estimator, HasMaxIter):
+    """Stands in for a model: notes whether a fit keeps the local property that it has set while another fit sets its own."""
+
+    meet, kept = threading.Barrier(2, timeout=20), []
+
+    def _fit(self, dataset):
+        context = dataset.sparkSession.sparkContext
+        context.setLocalProperty("probe", str(self.getMaxIter()))
+        if len(self.kept) < 2 * delay.FOLDS:  # the last fit, of the best setting, is alone
+            self.meet.wait()
+            self.kept.append(context.getLocalProperty("probe") == str(self.getMaxIter()))
+            self.meet.wait()
+        return SQLTransformer(statement="SELECT *, label AS rawPrediction FROM __THIS__")
+
+
+def test_concurrent_fits_do_not_disturb_each_other(spark):
+    train = spark.range(40).selectExpr("id AS load_id", "double(id % 2) AS label", f"int(id % {delay.FOLDS}) AS fold")
+    probe = Probe()
+    _, scores = delay._cross_validate(probe, {"maxIter": [1, 2]}, train, parallelism=2)
+    assert scores == [(1.0, 1.0), (2.0, 1.0)]
+    assert Probe.kept == [True] * (2 * delay.FOLDS)
+
+
 def test_delay_forest_is_judged_on_rows_it_never_saw(spark):
     info = delay.train_delay_forest(spark, SMALL, {"maxDepth": [4], "maxBins": [70], "numTrees": [5]})
     rows = delay.forest_rows(spark, SMALL)
