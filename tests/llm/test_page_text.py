@@ -62,6 +62,13 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found[3002] == found[3003] == "" and found[None] == "text"
 
 
+def test_marked_article_that_other_pages_share_is_not_the_main_text(spark):
+    offer = "<article>" + page("Our offer of the week", "It is long " * 30) + "</article>"
+    rows = [(n, f"https://a.example/{n}", f"{offer}<article>{page(f'story {n} ' + 'abc' * 60, 'quoted by all')}</article>", "") for n in range(3)]
+    found = {r.page.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {n: f"story {n} {'abc' * 60}\nquoted by all" for n in range(3)}
+
+
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).collect() == []
 
