@@ -129,6 +129,24 @@ def test_concurrent_fits_do_not_disturb_each_other(spark):
     assert Probe.kept == [True] * (2 * delay.FOLDS)
 
 
+class PartCounter(Estimator, HasMaxIter):
+    """Stands in for a model: notes the number of partitions that each fit reads."""
+
+    parts = []
+
+    def _fit(self, dataset):
+        self.parts.append(dataset.rdd.getNumPartitions())
+        return SQLTransformer(statement="SELECT *, label AS rawPrediction FROM __THIS__")
+
+
+def test_search_over_few_rows_is_not_cut_into_many_tasks(spark):
+    train = spark.range(0, 40, 1, 30).selectExpr("id AS load_id", "double(id % 2) AS label", f"int(id % {delay.FOLDS}) AS fold")
+    delay._cross_validate(PartCounter(), {"maxIter": [1, 2]}, train)
+    assert PartCounter.parts == [1] * (2 * delay.FOLDS + 1)
+    with pytest.raises(ValueError, match="Fold 3"):
+        delay._cross_validate(PartCounter(), {"maxIter": [1]}, train.where("fold <> 3"))
+
+
 def test_delay_forest_is_judged_on_rows_it_never_saw(spark):
     info = delay.train_delay_forest(spark, SMALL, {"maxDepth": [4], "maxBins": [70], "numTrees": [5]})
     rows = delay.forest_rows(spark, SMALL)
